@@ -9,6 +9,8 @@ panels cover the whole store with hourly buckets.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -446,3 +448,15 @@ def stream_upsert_bar_writes(spark: SparkSession, folder: str) -> DataFrame:
     writes = T.stream_table(spark, folder, T.BAR_WRITES)
     SJ.stream_store_upserts(spark, writes, f"{root}/store", f"{root}/audit", f"{root}/checkpoint")
     return store.read()
+
+
+# Reference SQL ---------------------------------------------------------------
+
+_SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def reference_sql(name: str) -> str:
+    """A DuckDB statement over the exported tables (views named as the tables)
+    that states what a job returns; kept beside the jobs as ``sql/NAME.sql``."""
+    with open(f"{_SQL_DIR}/{name}.sql", encoding="utf-8") as f:
+        return f.read()
