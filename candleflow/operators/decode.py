@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from candleflow.config import DEFAULTS
 from candleflow.functions import payload as P
+from candleflow.functions.plan import with_computed_once
 
 MESSAGE_ID = ["partition", "offset"]
 
@@ -30,9 +31,8 @@ def unique_messages(messages: DataFrame) -> DataFrame:
 
 def with_payload(messages: DataFrame) -> DataFrame:
     """Add ``payload`` (raw decoded map, first-key lookups) and ``k`` (key text)."""
-    return messages.withColumn("payload", P.raw_payload(P.utf8_text("value"))).withColumn(
-        "k", P.utf8_text("key")
-    )
+    decoded = with_computed_once(messages, "payload", P.raw_payload(P.utf8_text("value")))
+    return decoded.withColumn("k", P.utf8_text("key"))
 
 
 def decode_envelope(messages: DataFrame, dedup: bool = True) -> DataFrame:

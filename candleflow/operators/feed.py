@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions import feed as L
+from candleflow.functions.plan import with_computed_once
 
 WIDE_COLUMNS = ("Asset_ID", "count", "open", "high", "low", "close", "volume", "vwap", "symbol")
 NARROW_COLUMNS = ("open", "high", "low", "close", "volume", "symbol")
@@ -35,7 +36,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ``kind`` is 'wide' (10 fields), 'narrow' (7), 'bad_arity' (any other
     count) or 'bad_number' (a non-empty numeric field that is not a number).
     """
-    scanned = scan_lines(lines).withColumn("parts", L.fields("line"))
+    scanned = with_computed_once(scan_lines(lines), "parts", L.fields("line"))
     n = F.size("parts")
     wide_pos = [L.WIDE_FIELDS.index(f) for f in L.WIDE_NUMBERS]
     narrow_pos = [L.NARROW_FIELDS.index(f) for f in L.NARROW_NUMBERS]
@@ -52,24 +53,32 @@ def _field(layout_fields, name) -> Column:
 
 
 def _tick_columns() -> list[Column]:
+    """Typed tick columns of a classified line, each field parsed once.
+
+    The narrow layout is the wide one without asset id and count, so a price
+    or volume field sits two places further right in a wide line.
+    """
     wide = F.col("kind") == "wide"
+    shift = F.when(wide, 2).otherwise(0)
+
+    def wide_only(name):
+        return F.when(wide, L.number_value(_field(L.WIDE_FIELDS, name))).alias(name)
 
-    def num(name):
-        w = L.number_value(_field(L.WIDE_FIELDS, name)) if name in L.WIDE_NUMBERS else F.lit(None)
-        nw = L.number_value(_field(L.NARROW_FIELDS, name)) if name in L.NARROW_NUMBERS else F.lit(None)
-        return F.when(wide, w).otherwise(nw).cast("double").alias(name)
+    def both(name):
+        at = F.lit(L.NARROW_FIELDS.index(name)) + shift
+        return L.number_value(F.get(F.col("parts"), at)).alias(name)
 
     return [
         F.col("kind").alias("layout"),
         F.get(F.col("parts"), 0).alias("source_ts"),
         F.when(wide, _field(L.WIDE_FIELDS, "Asset_ID")).alias("Asset_ID"),
-        num("count"),
-        num("open"),
-        num("high"),
-        num("low"),
-        num("close"),
-        num("volume"),
-        num("vwap"),
+        wide_only("count"),
+        both("open"),
+        both("high"),
+        both("low"),
+        both("close"),
+        both("volume"),
+        wide_only("vwap"),
         F.when(wide, _field(L.WIDE_FIELDS, "Asset_ID")).otherwise(_field(L.NARROW_FIELDS, "symbol")).alias("symbol"),
     ]
 

@@ -20,8 +20,22 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a batch scan at least one partition per core.
+
+    A table written as one file with one row group scans as a single task, and
+    decoding is CPU-bound, so such an input is dealt round-robin to the cores.
+    Inputs made of many files or row groups already scan in parallel and pass
+    through unchanged, so this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def message_log(spark: SparkSession, folder: str) -> DataFrame:
