@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions import feed as L
+from candleflow.functions.plan import with_computed_once
 from candleflow.operators.feed import classify_lines
 
 FEATURES = ["ret_oc", "range_hl", "vwap_gap", "log_volume", "log_count"]
@@ -30,17 +31,10 @@ def wide_training_rows(lines: DataFrame) -> DataFrame:
     def num(name):
         return L.number_value(F.get(F.col("parts"), L.WIDE_FIELDS.index(name)))
 
-    rows = wide.select(
-        "file_name",
-        "line_no",
-        num("count").alias("count"),
-        num("open").alias("open"),
-        num("high").alias("high"),
-        num("low").alias("low"),
-        num("close").alias("close"),
-        num("volume").alias("volume"),
-        num("vwap").alias("vwap"),
-        num("target").alias("target"),
+    names = ("count", "open", "high", "low", "close", "volume", "vwap", "target")
+    values = F.struct(*[num(n).alias(n) for n in names])
+    rows = with_computed_once(wide.select("file_name", "line_no", "parts"), "v", values).select(
+        "file_name", "line_no", "v.*"
     )
     feats = rows.select(
         "file_name",
