@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candleflow.config import DEFAULTS
 from candleflow.functions import payload as P
-from candleflow.functions.plan import with_computed_once
+from candleflow.functions.plan import fence, with_computed_once
 
 MESSAGE_ID = ["partition", "offset"]
 
@@ -61,8 +61,7 @@ def canonical_ticks(
     resolves; ``None`` leaves those ticks with a null event time. Nothing is
     filtered: undecodable messages become ticks with null measures.
     """
-    decoded = with_payload(messages)
-    ticks = decoded.select(
+    decoded = with_payload(messages).select(
         "partition",
         "offset",
         P.resolve_event_time("payload", fallback).alias("event_ts"),
@@ -70,6 +69,7 @@ def canonical_ticks(
         P.resolve_volume("payload", volume_aliases).alias("volume"),
         P.resolve_symbol("payload", "k", symbol_sources).alias("symbol"),
     )
+    ticks = fence(decoded, ["event_ts", "close", "volume", "symbol"])
     return unique_messages(ticks) if dedup else ticks
 
 
@@ -111,8 +111,8 @@ def decode_failures(messages: DataFrame) -> DataFrame:
         .when(kind.isNull(), "not_json")
         .when(kind == "other", "not_object")
     )
-    out = messages.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return unique_messages(out)
+    out = fence(messages.select("partition", "offset", reason.alias("reason")), ["reason"])
+    return unique_messages(out.where(F.col("reason").isNotNull()))
 
 
 def alias_usage(messages: DataFrame) -> DataFrame:

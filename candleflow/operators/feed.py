@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.functions import feed as L
-from candleflow.functions.plan import with_computed_once
+from candleflow.functions.plan import fence, with_computed_once
 
 WIDE_COLUMNS = ("Asset_ID", "count", "open", "high", "low", "close", "volume", "vwap", "symbol")
 NARROW_COLUMNS = ("open", "high", "low", "close", "volume", "symbol")
@@ -45,7 +45,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(n == 7, F.when(L.bad_numbers("parts", narrow_pos), "bad_number").otherwise("narrow"))
         .otherwise("bad_arity")
     )
-    return scanned.withColumn("kind", kind)
+    return fence(scanned.withColumn("kind", kind), ["kind"])
 
 
 def _field(layout_fields, name) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candleflow.config import DEFAULTS
 from candleflow.functions import payload as P
+from candleflow.functions.plan import fence
 from candleflow.operators.decode import unique_messages, with_payload
 
 LOG_COLUMNS = ["partition", "offset", "key", "value", "timestamp"]
@@ -160,7 +161,7 @@ def arrival_ticks(messages: DataFrame) -> DataFrame:
         P.resolve_volume("payload").alias("volume"),
         P.resolve_symbol("payload", "k").alias("symbol"),
     )
-    return unique_messages(decoded)
+    return unique_messages(fence(decoded, ["event_ts", "close", "volume", "symbol"]))
 
 
 def arrival_delay_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:

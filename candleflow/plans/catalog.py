@@ -32,6 +32,10 @@ from candleflow.streaming import jobs as SJ
 from candleflow.streaming.bars import RunReport
 
 PANEL_STEP = "1 hour"
+BAR_SCHEMA = (
+    "window_start timestamp, window_end timestamp, symbol string, avg_price double, max_price double, "
+    "min_price double, sum_volume double, count_trades bigint"
+)
 
 
 def _ticks(spark: SparkSession, folder: str, fallback=None) -> DataFrame:
@@ -394,7 +398,7 @@ def _stream_bars(spark: SparkSession, folder: str, width: str, report: RunReport
     root = run_folder(spark, "stream_bars")
     messages = T.stream_table(spark, folder, T.MESSAGE_LOG)
     SJ.stream_bars_to_table(messages, f"{root}/bars", f"{root}/checkpoint", width=width, report=report)
-    return spark.read.parquet(f"{root}/bars").select(*BAR_COLUMNS)
+    return spark.read.schema(BAR_SCHEMA).parquet(f"{root}/bars").select(*BAR_COLUMNS)
 
 
 def stream_bars_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candleflow.sources import fs
+
 MESSAGE_LOG = "tick_messages"
 FEED_LINES = "tick_lines"
 OFFSET_COMMITS = "offset_commits"
@@ -63,16 +65,20 @@ def bar_writes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table folder read as a file stream; each new Parquet file is new input.
+    """A table read as a file stream; each new Parquet file is new input.
 
+    A table stored as a folder of part files streams that folder; a table
+    stored as one file streams the data folder filtered to that file name.
     The schema comes from the files already there, since a stream cannot infer.
-    ``pathGlobFilter`` lets one data folder hold several tables side by side.
     """
-    schema = read_table(spark, folder, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_folder(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
