@@ -10,6 +10,7 @@ panels cover the whole store with hourly buckets.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -440,7 +441,8 @@ def stream_csv_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "stream_csv_folder_ingest")
     lines = T.stream_table(spark, folder, T.FEED_LINES)
-    SJ.stream_feed_ingest(spark, lines, f"{root}/out", f"{root}/checkpoint")
+    clock = int(time.time())
+    SJ.stream_feed_ingest(spark, lines, f"{root}/out", f"{root}/topic", f"{root}/checkpoint", clock=clock)
     return spark.read.parquet(f"{root}/out/messages/batch=*").select("file_name", "line_no", "layout", "value")
 
 
