@@ -386,9 +386,7 @@ def fanout_sink(spark: SparkSession, folder: str) -> DataFrame:
     store = DocumentStore(spark, f"{root}/store")
     store.seed(T.bar_docs(spark, folder))
     sinks = Sinks(f"{root}/store", f"{root}/points", f"{root}/audit")
-    per_delivery = deliver(spark, T.bar_writes(spark, folder), "all", sinks)
-    per_delivery.write.parquet(f"{root}/deliveries")
-    return spark.read.parquet(f"{root}/deliveries").select("run_id", "batch_id", "written_at", "docs", "points")
+    return deliver(spark, T.bar_writes(spark, folder), "all", sinks)
 
 
 # Streaming -----------------------------------------------------------------

@@ -23,7 +23,7 @@ from candleflow.sources import points
 from candleflow.sources.document_store import DocumentStore
 
 AUDIT_SCHEMA = (
-    "run_id int, batch_id bigint, written_at timestamp, processed bigint, "
+    "delivery_batch string, run_id int, batch_id bigint, written_at timestamp, processed bigint, "
     "sample_window_start timestamp, sample_symbol string, points bigint, point_error string"
 )
 
@@ -56,24 +56,27 @@ def deliver(spark: SparkSession, writes: DataFrame, batch_key: str, sinks: Sinks
 
     ``writes`` holds run_id, batch_id, written_at and the bar columns; it may
     contain several deliveries (replays), which the upsert orders by
-    written_at. Returns one audit row per delivery with docs and points.
+    written_at. Returns, read back from the audit table, one row per delivery:
+    run_id, batch_id, written_at, docs (bars upserted) and points (lines written).
     """
     batch = writes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch.count()
-        store = DocumentStore(spark, sinks.store_root)
-        store.upsert(batch)
-        folder = points.ensure_database(spark, sinks.points_root, sinks.database)
-        written, error = points.write_points(spark, bar_points(batch.distinct(), sinks.measurement), folder, batch_key)
+        DocumentStore(spark, sinks.store_root).upsert(batch)
+        try:
+            folder = points.ensure_database(spark, sinks.points_root, sinks.database)
+            written, error = points.write_points(spark, bar_points(batch.distinct(), sinks.measurement), folder, batch_key)
+        except Exception as exc:
+            written, error = 0, repr(exc)[:500]
+        lines = F.count(bar_points_column(sinks.measurement)) if error is None else F.lit(0)
         per_delivery = (
             batch.distinct()
             .where(F.col("window_start").isNotNull())
             .groupBy("run_id", "batch_id", "written_at")
-            .agg(F.count(F.lit(1)).alias("docs"), F.count(bar_points_column(sinks.measurement)).alias("points"))
+            .agg(lines.cast("bigint").alias("points"))
         )
-        if error is not None:
-            per_delivery = per_delivery.withColumn("points", F.lit(0).cast("bigint"))
         audit = batch_audit(batch).join(per_delivery, ["run_id", "batch_id", "written_at"], "left").select(
+            F.lit(batch_key).alias("delivery_batch"),
             "run_id",
             "batch_id",
             "written_at",
@@ -84,9 +87,10 @@ def deliver(spark: SparkSession, writes: DataFrame, batch_key: str, sinks: Sinks
             F.lit(error).cast("string").alias("point_error"),
         )
         points.append_audit(spark, sinks.audit_path, audit)
-        return per_delivery
     finally:
         batch.unpersist()
+    mine = points.read_audit(spark, sinks.audit_path, AUDIT_SCHEMA).where(F.col("delivery_batch") == batch_key)
+    return mine.select("run_id", "batch_id", "written_at", F.col("processed").alias("docs"), "points")
 
 
 def bar_points_column(measurement: str = DEFAULTS.measurement):

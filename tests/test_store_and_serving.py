@@ -124,3 +124,22 @@ def test_gap_fill_has_no_cross_join(spark):
     docs = _panel_docs(spark)
     plan = S.gap_fill_counts(docs, "2024-01-01 00:00:00", "2024-01-01 00:06:00", "1 minute")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_point_failures_do_not_block_documents(spark, scratch):
+    import pytest
+
+    from candleflow.plans.delivery import Sinks, deliver
+
+    blocker = f"{scratch}/not-a-folder"
+    open(blocker, "w").close()
+    writes = spark.createDataFrame([_write(0, 0, "A", 0, 3, written=1), _write(0, 0, "B", 0, 1, written=1)], WRITE_SCHEMA)
+    sinks = Sinks(f"{scratch}/store", f"{blocker}/points", f"{scratch}/audit")
+    rows = deliver(spark, writes, "b0", sinks).collect()
+    assert [(r.docs, r.points) for r in rows] == [(2, 0)]
+    assert DocumentStore(spark, f"{scratch}/store").read().count() == 2
+    audit = spark.read.parquet(f"{scratch}/audit").collect()
+    assert audit[0].point_error is not None
+    broken = Sinks(f"{blocker}/store", f"{scratch}/points", f"{scratch}/audit2")
+    with pytest.raises(Exception):
+        deliver(spark, writes, "b1", broken)
