@@ -17,7 +17,6 @@ from candleflow.functions.plan import fence, with_computed_once
 
 WIDE_COLUMNS = ("Asset_ID", "count", "open", "high", "low", "close", "volume", "vwap", "symbol")
 NARROW_COLUMNS = ("open", "high", "low", "close", "volume", "symbol")
-TICK_COLUMNS = ("layout", "source_ts", "Asset_ID", "count", "open", "high", "low", "close", "volume", "vwap", "symbol")
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:

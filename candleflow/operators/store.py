@@ -17,7 +17,6 @@ from candleflow.config import BAR_MEASURES, DOC_COLUMNS
 from candleflow.functions.times import iso_text, parse_iso_text
 
 KEY = ["symbol", "window_start"]
-WRITE_ORDER = ["written_at", "run_id", "batch_id"]
 
 
 def bar_documents(bars: DataFrame) -> DataFrame:

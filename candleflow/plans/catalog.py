@@ -273,19 +273,15 @@ def target_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
 # Store and serving ---------------------------------------------------------
 
 
-def _panel_range(docs: DataFrame):
-    return S.store_extent(docs)
-
-
 def time_range_filter(spark: SparkSession, folder: str) -> DataFrame:
     docs = T.bar_docs(use_utc(spark), folder)
-    start, end = _panel_range(docs)
+    start, end = S.store_extent(docs)
     return S.time_range_filter(docs, start, end) if start is not None else docs.limit(0)
 
 
 def _panel(fn, spark: SparkSession, folder: str, **kw) -> DataFrame:
     docs = T.bar_docs(use_utc(spark), folder)
-    start, end = _panel_range(docs)
+    start, end = S.store_extent(docs)
     if start is None:
         start = end = F.lit("1970-01-01 00:00:00").cast("timestamp")
     return fn(docs, start, end, PANEL_STEP, **kw)
