@@ -143,3 +143,18 @@ def test_point_failures_do_not_block_documents(spark, scratch):
     broken = Sinks(f"{blocker}/store", f"{scratch}/points", f"{scratch}/audit2")
     with pytest.raises(Exception):
         deliver(spark, writes, "b1", broken)
+
+
+def test_compaction_bounds_reads(spark, scratch):
+    store = DocumentStore(spark, f"{scratch}/store")
+    store.seed(spark.createDataFrame([], DOC_SCHEMA))
+    for i in range(3):
+        store.upsert(spark.createDataFrame([_write(0, i, "A", i * 1440, i + 1, written=i)], WRITE_SCHEMA))
+    before = {r.window_start: r.count_trades for r in store.read().collect()}
+    assert len(store._day_paths()) == 3
+    store.compact()
+    assert {r.window_start: r.count_trades for r in store.read().collect()} == before
+    store.upsert(spark.createDataFrame([_write(0, 9, "B", 0, 7, written=9)], WRITE_SCHEMA))
+    after = {(r.symbol, r.window_start): r.count_trades for r in store.read().collect()}
+    assert after[("B", "2024-01-01T00:00:00")] == 7 and len(after) == 4
+    assert all("v=000004" in p or "v=000005" in p for p in store._day_paths())
