@@ -102,7 +102,14 @@ def pending_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
-    """Groups of two or more messages with equal key (null equals null) and value bytes."""
+    """Groups of two or more messages with equal key (null equals null) and value bytes.
+
+    Two shuffles on purpose: the first, keyed by message id, is uniform; the
+    second groups by (key, value) after a map-side partial count, so even a
+    payload resent a billion times reaches its reducer as one partial row per
+    task. Hash-partitioning once on (key, value) would put such a group in a
+    single task.
+    """
     return (
         clean_log(messages)
         .groupBy("key", "value")
