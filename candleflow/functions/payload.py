@@ -73,7 +73,8 @@ def finite_number(text) -> Column:
     """Text holding a finite decimal or exponent number, as a double; else null."""
     text = _col(text)
     value = F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    # NaN sorts above infinity in Spark, so this also rejects NaN.
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def first_number(payload, aliases: Sequence[str]) -> Column:
