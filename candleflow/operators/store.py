@@ -220,3 +220,23 @@ def replayed_batches(writes: DataFrame) -> DataFrame:
     return out.where((F.col("deliveries") > 1) | (F.col("rows") > F.col("distinct_rows"))).select(
         "run_id", "batch_id", "deliveries", "rows", (F.col("min_in") == F.col("deliveries")).alias("same_content")
     )
+
+
+def write_latency(writes: DataFrame) -> DataFrame:
+    """Per streaming run: how long after each bar's window closed it was written.
+
+    Identical rows count once. With append mode under a watermark, the minimum
+    is at least the watermark delay.
+    """
+    latency = (F.unix_micros("written_at") - F.unix_micros("window_end")) / F.lit(1e6)
+    return (
+        deliveries(writes)
+        .where(F.col("window_end").isNotNull())
+        .groupBy("run_id")
+        .agg(
+            F.count(F.lit(1)).alias("bars"),
+            F.min(latency).alias("min_seconds"),
+            F.max(latency).alias("max_seconds"),
+            F.avg(latency).alias("mean_seconds"),
+        )
+    )

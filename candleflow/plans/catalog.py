@@ -137,6 +137,11 @@ def reconcile_store_with_log(spark: SparkSession, folder: str) -> DataFrame:
     return J.reconcile(T.message_log(spark, folder), T.bar_docs(spark, folder))
 
 
+def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return J.reconcile_summary(T.message_log(spark, folder), T.bar_docs(spark, folder))
+
+
 # Topic log ----------------------------------------------------------------
 
 
@@ -370,6 +375,10 @@ def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{root}/audit")
 
 
+def bar_write_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return ST.write_latency(T.bar_writes(use_utc(spark), folder))
+
+
 def replayed_batches(spark: SparkSession, folder: str) -> DataFrame:
     return ST.replayed_batches(T.bar_writes(spark, folder))
 

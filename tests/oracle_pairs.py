@@ -25,6 +25,7 @@ PAIRS = {
     "bar_documents": "bar_write_documents",
     "batch_audit": "delivery_audit",
     "replayed_batches": "replayed_write_batches",
+    "bar_write_latency": "write_latency_by_run",
     "consumer_lag": "group_lag",
     "consume_after_commits": "pending_after_commits",
     "dedup_message_log": "unique_log",

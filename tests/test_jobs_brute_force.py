@@ -164,3 +164,14 @@ def test_backfill_rerun_replaces_output(spark, data_root, scratch):
     quarantined = spark.read.parquet(second.quarantine)
     untimed = D.canonical_ticks(log).where(F.col("event_ts").isNull()).count()
     assert quarantined.count() == untimed
+
+
+def test_reconcile_summary_counts_statuses(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    detail = J.reconcile(message_log(spark, folder), bar_docs(spark, folder)).collect()
+    expected = {}
+    for r in detail:
+        day = _utc(r.window_start).date()
+        expected.setdefault(day, {s: 0 for s in J.STATUSES})[r.status] += 1
+    got = {r.day: {s: r[s] for s in J.STATUSES} for r in catalog.reconcile_summary(spark, folder).collect()}
+    assert got == expected
