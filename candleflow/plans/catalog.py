@@ -24,7 +24,7 @@ from candleflow.operators import serving as S
 from candleflow.operators import store as ST
 from candleflow.operators.forecast import train_and_score
 from candleflow.plans import bar_jobs as J
-from candleflow.plans.delivery import Sinks, deliver, export_points
+from candleflow.plans.delivery import Sinks, bar_points, deliver, export_points
 from candleflow.plans.ingest import ingest_feed
 from candleflow.sources import tables as T
 from candleflow.sources import topic_log
@@ -345,10 +345,7 @@ def bar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bar_line_protocol(spark: SparkSession, folder: str) -> DataFrame:
-    from candleflow.plans.delivery import bar_points
-
-    writes = T.bar_writes(use_utc(spark), folder)
-    return bar_points(writes)
+    return bar_points(T.bar_writes(use_utc(spark), folder))
 
 
 def upsert_bar_writes(spark: SparkSession, folder: str) -> DataFrame:
