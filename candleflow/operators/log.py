@@ -254,17 +254,24 @@ def running_max_before(ticks: DataFrame, order_cols: list[str], value: str, chun
     The order is global, so a plain window would put every row in one task.
     Instead rows are range-partitioned into ordered chunks; each chunk gets a
     window over itself, and the maximum of all earlier chunks comes from a
-    table with one row per chunk (its size is bounded by ``chunks``).
+    table with one row per chunk (its size is bounded by ``chunks``). The
+    input and the chunk assignment are checkpointed, so both branches see the
+    same chunks and the input is computed once.
     """
     spark = ticks.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = ticks.repartitionByRange(n, *order_cols).withColumn("chunk", F.spark_partition_id())
-    ranged = ranged.checkpoint()
+    # Materialize the input once in the shared checkpoint folder: the range
+    # partitioner samples its input before shuffling it, and sampling must not
+    # decode the log a second time. The chunk of each row is materialized too:
+    # two range shuffles sample independently and could draw different bounds.
+    base = ticks.checkpoint()
+    ranged = base.repartitionByRange(n, *order_cols).withColumn("chunk", F.spark_partition_id()).checkpoint()
     per_chunk = ranged.groupBy("chunk").agg(F.max(value).alias("chunk_max"))
     earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_chunk.select("chunk", F.max("chunk_max").over(earlier).alias("before_chunk"))
     inside = Window.partitionBy("chunk").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("within_max", F.max(value).over(inside))
+    # One row per chunk: bounded by ``chunks``.
     joined = within.join(F.broadcast(prefix), "chunk")
     running = F.greatest(F.col("within_max"), F.col("before_chunk"))
     return joined.withColumn("running_max", running).drop("within_max", "before_chunk", "chunk")
