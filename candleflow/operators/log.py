@@ -205,11 +205,13 @@ def heavy_symbols(symbols: DataFrame, share: float = 0.01) -> DataFrame:
     """Symbols carrying at least ``share`` of all messages with a symbol, with counts.
 
     Counting per symbol is a partial aggregate, so each task ships one row per
-    symbol it saw; the total is a scalar subquery, not a join.
+    symbol it saw; the total is a scalar subquery over those counts, not a join.
     """
     named = symbols.where(F.col("symbol").isNotNull())
     counts = named.groupBy("symbol").agg(F.count(F.lit(1)).alias("messages"))
-    total = named.select(F.count(F.lit(1))).scalar()
+    # The total is summed from the per-symbol counts, so the subquery reuses
+    # their shuffle instead of reading and decoding the input again.
+    total = counts.select(F.sum("messages")).scalar()
     return counts.where(F.col("messages") >= total * F.lit(share))
 
 
