@@ -279,12 +279,16 @@ def running_max_before(ticks: DataFrame, order_cols: list[str], value: str, chun
     return joined.withColumn("running_max", running).drop("within_max", "before_chunk", "chunk")
 
 
-def late_ticks(messages: DataFrame, delay: str = DEFAULTS.watermark_delay, width: str = DEFAULTS.bar_width) -> DataFrame:
-    """Ticks whose window had closed under the watermark of all earlier arrivals.
+def ticks_with_lateness(
+    messages: DataFrame, delay: str = DEFAULTS.watermark_delay, width: str = DEFAULTS.bar_width
+) -> DataFrame:
+    """Every timed tick with ``running_max`` and ``late``.
 
     Arrival order is broker time, then partition, then offset. A tick is late
     when its window ends at or before (largest earlier event time - delay).
-    Ticks without an event time are ignored and move nothing.
+    Ticks without an event time are ignored and move nothing. The result comes
+    from checkpointed data, so jobs that need both the late and the kept ticks
+    decode the log once.
     """
     from candleflow.functions.times import duration_micros
 
@@ -293,8 +297,17 @@ def late_ticks(messages: DataFrame, delay: str = DEFAULTS.watermark_delay, width
     timed = arrival_ticks(messages).where(F.col("event_ts").isNotNull())
     with_max = running_max_before(timed, ["timestamp", "partition", "offset"], "event_ts")
     window_end_us = F.floor(F.unix_micros("event_ts") / F.lit(w)).cast("bigint") * F.lit(w) + F.lit(w)
-    late = with_max.where(window_end_us <= F.unix_micros("running_max") - F.lit(d))
-    return late.select(
+    late = F.coalesce(window_end_us <= F.unix_micros("running_max") - F.lit(d), F.lit(False))
+    return with_max.withColumn("late", late)
+
+
+def late_ticks(messages: DataFrame, delay: str = DEFAULTS.watermark_delay, width: str = DEFAULTS.bar_width) -> DataFrame:
+    """Ticks whose window had closed under the watermark of all earlier arrivals."""
+    return late_rows(ticks_with_lateness(messages, delay, width))
+
+
+def late_rows(lateness: DataFrame) -> DataFrame:
+    return lateness.where("late").select(
         "partition",
         "offset",
         "symbol",

@@ -185,10 +185,8 @@ def late_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 def watermark_late_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Timed ticks that survive the shared watermark, each message judged against all earlier arrivals."""
-    log = T.message_log(use_utc(spark), folder)
-    late = LG.late_ticks(log).select("partition", "offset")
-    kept = LG.arrival_ticks(log).where(F.col("event_ts").isNotNull()).join(late, ["partition", "offset"], "left_anti")
-    return kept.select("partition", "offset", "event_ts", "close", "volume", "symbol")
+    ticks = LG.ticks_with_lateness(T.message_log(use_utc(spark), folder))
+    return ticks.where(~F.col("late")).select("partition", "offset", "event_ts", "close", "volume", "symbol")
 
 
 # Approximate and summary analytics ---------------------------------------
