@@ -173,6 +173,19 @@ def encode_messages(lines: DataFrame, clock=None) -> DataFrame:
     )
 
 
+def classified_messages(lines: DataFrame, clock=None) -> DataFrame:
+    """One pass over the lines: file_name, line_no, line (stripped), kind, and
+    the JSON message text for accepted lines (null for rejected ones)."""
+    classified = classify_lines(lines)
+    accepted = F.col("kind").isin("wide", "narrow")
+    stamped = classified.select("file_name", "line_no", "line", "kind", *_tick_columns()).withColumn(
+        "timestamp", ingest_clock(clock)
+    )
+    return stamped.select(
+        "file_name", "line_no", "line", "kind", F.when(accepted, tick_json(stamped)).alias("value")
+    )
+
+
 def history_ticks(lines: DataFrame) -> DataFrame:
     """Parsed ticks timed by their own time field instead of the ingest clock.
 

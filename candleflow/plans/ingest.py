@@ -1,8 +1,9 @@
 """The feed ingest job: CSV lines in, one JSON message per good tick out.
 
-One scan of the lines classifies, parses and encodes them; rejected lines go
-to a quarantine table with their reason, accepted ones to the topic log with a
-null key, and the run reports its accepted and rejected counts.
+One pass over the lines classifies, parses and encodes them into a table in
+the run folder; rejected lines go from there to a quarantine table with their
+reason, accepted ones to the topic log with a null key, and the run reports
+its accepted and rejected counts.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleflow.operators.feed import classify_lines, encode_messages, rejected_lines
+from candleflow.operators.feed import classified_messages
 from candleflow.sources import topic_log
 
 
@@ -44,20 +45,24 @@ def ingest_feed(
     """
     if clock is None:
         clock = int(time.time())
-    encoded = encode_messages(lines, clock)
+    # Classify, parse and encode every line once; the outputs all read this table.
+    classified_path = f"{out_root}/classified"
+    classified_messages(lines, clock).write.mode("overwrite").parquet(classified_path)
+    classified = spark.read.parquet(classified_path)
+
     messages_path = f"{out_root}/messages"
-    (
-        encoded.select("file_name", "line_no", "layout", F.col("value").cast("string").alias("value"))
-        .write.mode("overwrite")
-        .parquet(messages_path)
+    accepted = classified.where(F.col("kind").isin("wide", "narrow"))
+    accepted.select("file_name", "line_no", F.col("kind").alias("layout"), "value").write.mode("overwrite").parquet(
+        messages_path
     )
     quarantine = f"{out_root}/quarantine"
-    rejected_lines(lines).write.mode("overwrite").parquet(quarantine)
+    classified.where(F.col("kind").isin("bad_arity", "bad_number")).select(
+        "file_name", "line_no", "line", F.col("kind").alias("reason")
+    ).write.mode("overwrite").parquet(quarantine)
 
     report = f"{out_root}/report"
     (
-        classify_lines(lines)
-        .select(F.when(F.col("kind").isin("wide", "narrow"), "accepted").otherwise("rejected").alias("outcome"))
+        classified.select(F.when(F.col("kind").isin("wide", "narrow"), "accepted").otherwise("rejected").alias("outcome"))
         .groupBy("outcome")
         .agg(F.count(F.lit(1)).alias("lines"))
         .write.mode("overwrite")
