@@ -29,24 +29,34 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their stripped fields and a class.
+def line_classes(lines: DataFrame) -> DataFrame:
+    """Every physical line with a class, in one projection.
 
-    ``kind`` is 'wide' (10 fields), 'narrow' (7), 'bad_arity' (any other
-    count) or 'bad_number' (a non-empty numeric field that is not a number).
+    ``kind`` is 'header' (line 0, unread), 'blank' (empty after stripping),
+    'wide' (10 fields), 'narrow' (7), 'bad_arity' (any other count) or
+    'bad_number' (a non-empty numeric field that is not a number). ``line`` is
+    the stripped text and ``parts`` its stripped fields.
     """
-    scanned = with_computed_once(scan_lines(lines), "parts", L.fields("line"))
+    stripped = F.regexp_replace("line", r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    scanned = with_computed_once(lines.select("file_name", "line_no", stripped.alias("line")), "parts", L.fields("line"))
     n = F.size("parts")
     wide_pos = [L.WIDE_FIELDS.index(f) for f in L.WIDE_NUMBERS]
     narrow_pos = [L.NARROW_FIELDS.index(f) for f in L.NARROW_NUMBERS]
     kind = (
-        F.when(n == 10, F.when(L.bad_numbers("parts", wide_pos), "bad_number").otherwise("wide"))
+        F.when(F.col("line_no") == 0, "header")
+        .when(F.col("line") == "", "blank")
+        .when(n == 10, F.when(L.bad_numbers("parts", wide_pos), "bad_number").otherwise("wide"))
         .when(n == 7, F.when(L.bad_numbers("parts", narrow_pos), "bad_number").otherwise("narrow"))
         .otherwise("bad_arity")
     )
     return fence(scanned.withColumn("kind", kind), ["kind"])
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (after line 0, not blank) with their stripped fields and class."""
+    return line_classes(lines).where(~F.col("kind").isin("header", "blank"))
+
+
 def _field(layout_fields, name) -> Column:
     return F.get(F.col("parts"), layout_fields.index(name))
 
@@ -123,17 +133,15 @@ def reject_report(lines: DataFrame) -> DataFrame:
 
 
 def layout_mix(lines: DataFrame) -> DataFrame:
-    """Per file: all lines, blank lines after line 0, and accepted/rejected lines by class."""
-    stripped = F.regexp_replace("line", r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    totals = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when((F.col("line_no") > 0) & (stripped == ""), 1)).alias("blank"),
-    )
-    kinds = classify_lines(lines).groupBy("file_name").agg(
-        *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in ("wide", "narrow", "bad_arity", "bad_number")]
+    """Per file: all lines, blank lines after line 0, and accepted/rejected lines by class.
+
+    One pass and one aggregation: every line is classified, line 0 and blank
+    lines included.
+    """
+    kinds = ("blank", "wide", "narrow", "bad_arity", "bad_number")
+    return line_classes(lines).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in kinds]
     )
-    out = totals.join(kinds, "file_name", "left").na.fill(0, ["wide", "narrow", "bad_arity", "bad_number"])
-    return out.select("file_name", "lines", "blank", "wide", "narrow", "bad_arity", "bad_number")
 
 
 def ingest_clock(clock=None) -> Column:
