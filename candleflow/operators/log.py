@@ -24,15 +24,23 @@ def clean_log(messages: DataFrame) -> DataFrame:
 def peek(messages: DataFrame, n: int = DEFAULTS.peek_messages) -> DataFrame:
     """The first ``n`` messages by broker time, partition and offset (all when n <= 0).
 
-    Read-only: no consumer position is touched. With n > 0 this plans as a
-    per-partition top-n, so the log is never fully sorted.
+    Read-only: no consumer position is touched. With n > 0 the log is never
+    fully sorted or shuffled.
     """
+    order = ["timestamp", "partition", "offset"]
+    raw = messages.select("partition", "offset", "timestamp", "value")
+    if n > 0:
+        # Copies of one message share a dense rank, so keeping ranks <= n keeps
+        # exactly the first n messages with their copies. Spark applies the
+        # rank limit inside each partition before the single-partition window,
+        # so about n rows per partition move, never the whole log.
+        ranked = raw.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order)))
+        raw = ranked.where(F.col("_rank") <= n).drop("_rank")
     text = P.utf8_text("value")
-    rows = clean_log(messages).select(
+    rows = unique_messages(raw).select(
         "partition", "offset", "timestamp", text.alias("payload"), P.json_kind(text).isNotNull().alias("json_ok")
     )
-    ordered = rows.orderBy("timestamp", "partition", "offset")
-    return ordered.limit(n) if n > 0 else ordered
+    return rows.orderBy(*order)
 
 
 def log_range(messages: DataFrame) -> DataFrame:
