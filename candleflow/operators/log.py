@@ -105,8 +105,11 @@ def pending_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     when its measured size is small, and splits a partition that holds a large
     share of the log when it does not.
     """
-    pending = clean_log(messages).join(positions.select("partition", "position"), "partition")
-    return pending.where(F.col("offset") >= F.col("position")).select("partition", "offset", "timestamp", "value")
+    log = messages.select("partition", "offset", "timestamp", "value")
+    pending = log.join(positions.select("partition", "position"), "partition").where(F.col("offset") >= F.col("position"))
+    # Copies of a message share its offset, so they are filtered alike; only
+    # the pending messages are de-duplicated.
+    return unique_messages(pending.select("partition", "offset", "timestamp", "value"))
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
