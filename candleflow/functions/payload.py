@@ -155,17 +155,26 @@ def event_time_source(payload) -> Column:
     return F.when(epoch.isNotNull(), "epoch").when(iso.isNotNull(), "iso").otherwise("fallback")
 
 
+# A whole JSON scalar: number, string, or literal (bare NaN/Infinity included).
+JSON_SCALAR = (
+    r'^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'
+    r'|"([^"\\]|\\.)*"|true|false|null|[+-]?(NaN|Infinity))$'
+)
+
+
 def json_kind(text) -> Column:
     """'object', 'other' (valid JSON that is not an object) or null (not JSON).
 
     Bare NaN and Infinity tokens count as numbers, as in the message decoder.
+    Spark's JSON readers stop after the first complete value, so scalars must
+    match a whole-text pattern, and objects and arrays must end with their
+    closing bracket; text that continues after a complete object and happens
+    to end in a brace is not detected.
     """
     text = _col(text)
     trimmed = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    strict = F.try_parse_json(trimmed).isNotNull() & ~trimmed.rlike(r"(?s)^\{.*[^}]$|^\[.*[^\]]$")
-    loose_array = F.from_json(trimmed, "array<string>").isNotNull() & trimmed.rlike(r"\]$")
-    bare_token = trimmed.rlike(r"^[+-]?(NaN|Infinity)$")
-    return (
-        F.when(raw_payload(text).isNotNull(), "object")
-        .when(strict | loose_array | bare_token, "other")
+    array = trimmed.startswith("[") & trimmed.endswith("]") & F.from_json(trimmed, "array<string>").isNotNull()
+    scalar = trimmed.rlike(JSON_SCALAR) & (
+        F.try_parse_json(trimmed).isNotNull() | trimmed.rlike(r"^[+-]?(NaN|Infinity)$")
     )
+    return F.when(raw_payload(text).isNotNull(), "object").when(array | scalar, "other")
