@@ -113,3 +113,13 @@ def test_point_export_covers_the_store(spark, sf001):
         head, fields, ns = line.rsplit(" ", 2)
         assert head.startswith("crypto_agg,symbol=") and int(ns) % 60_000_000_000 == 0
         assert fields.split(",")[-1].startswith("count_trades=") and fields.endswith("i")
+
+
+def test_stamp_and_late_drop_report(spark, sf001):
+    stamps = catalog.stamp_ingest_time(spark, sf001).select("timestamp").distinct().collect()
+    assert len(stamps) == 1 and isinstance(stamps[0].timestamp, int)
+    parsed = catalog.parse_mixed_ticks(spark, sf001).count()
+    assert catalog.stamp_ingest_time(spark, sf001).count() == parsed
+    report = catalog.stream_late_drop_count(spark, sf001).collect()
+    assert sum(r.input_rows for r in report) == message_log(spark, sf001).count()
+    assert all(r.dropped_late >= 0 for r in report)
