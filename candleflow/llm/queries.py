@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candleflow.llm.decontaminate import leaked_items
+from candleflow.llm.line_dedup import without_repeated_lines
+from candleflow.llm.mixing import drawn
+from candleflow.llm.near_duplicates import near_duplicates
 from candleflow.llm.quality import quality_report
 
+# Weights dealt in turn to the sources, and the mix's words as a share of the corpus.
+MIX_WEIGHTS = (3.0, 1.0, 2.0)
+MIX_BUDGET = 1.5
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -20,3 +28,21 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, as it is or with exchanged numbers, names and units."""
     return leaked_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lines dropped that an earlier line repeats, up to one word."""
+    found = without_repeated_lines(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_lines", "n_dropped", "row.text")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document and the number of documents linked to it."""
+    return near_duplicates(_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of every document, repeats counted."""
+    found = drawn(_table(spark, folder, "documents"), MIX_WEIGHTS, MIX_BUDGET, keep=["doc_id"])
+    taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("size")).otherwise(0)).alias("taken")
+    return found.groupBy("row.doc_id", "size", "source_size", "target").agg(taken)
