@@ -26,7 +26,7 @@ def powers(size: int) -> np.ndarray:
     return _powers[:size]
 
 
-def _inverses(size: int) -> np.ndarray:
+def inverses(size: int) -> np.ndarray:
     global _inverse
     _inverse = _grown(_inverse, _BACK, size)
     return _inverse[:size]
@@ -46,14 +46,20 @@ def word_spans(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def running_sums(joined: np.ndarray) -> np.ndarray:
+    """Polynomial sums up to each byte; times an inverse power, a difference of two is the hash of what lies between."""
+    sums = np.zeros(len(joined) + 1, dtype=np.uint64)
+    # Bytes count from 1, so that a zero byte changes the hash.
+    np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * powers(len(joined)), out=sums[1:])
+    return sums
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words, text after text, and for each text where its words begin, closed by the total."""
     joined = np.frombuffer(b"\n".join(texts), dtype=np.uint8)
     starts, ends = word_spans(joined)
-    sums = np.zeros(len(joined) + 1, dtype=np.uint64)
-    # Bytes count from 1, so that a zero byte changes the hash.
-    np.cumsum((joined.astype(np.uint64) + np.uint64(1)) * powers(len(joined)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _inverses(len(joined) + 1)[starts])
+    sums = running_sums(joined)
+    hashes = mix((sums[ends] - sums[starts]) * inverses(len(joined) + 1)[starts])
     begins = np.cumsum([0] + [len(t) + 1 for t in texts])
     return hashes, np.searchsorted(starts, begins)
 

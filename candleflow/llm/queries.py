@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.llm.decontaminate import leaked_items
+from candleflow.llm.language import detect, fit
 from candleflow.llm.line_dedup import without_repeated_lines
 from candleflow.llm.mixing import drawn
 from candleflow.llm.near_duplicates import near_duplicates
 from candleflow.llm.quality import quality_report
+from candleflow.llm.scoring import lm_scores
+from candleflow.llm.tokens import token_count
 
 # Weights dealt in turn to the sources, and the mix's words as a share of the corpus.
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
@@ -46,3 +51,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     found = drawn(_table(spark, folder, "documents"), MIX_WEIGHTS, MIX_BUDGET, keep=["doc_id"])
     taken = F.sum(F.when(F.col("shard").isNotNull(), F.col("size")).otherwise(0)).alias("taken")
     return found.groupBy("row.doc_id", "size", "source_size", "target").agg(taken)
+
+
+def language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled documents outside the held-out fifth."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    filters = fit(docs.where(~held_out).select("doc_id", "text", "lang"))
+    found = docs.select("doc_id", held_out.alias("held_out"), detect(docs["text"], filters, spark).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of every document; the tokenizer file defaults to one in the folder that TOKENIZER_DIR names."""
+    docs = _table(spark, folder, "documents")
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return docs.select("doc_id", token_count(spark, docs["text"], path).alias("n_tokens"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return lm_scores(_table(spark, folder, "documents"))
