@@ -15,6 +15,7 @@ from candleflow.llm.near_duplicates import near_duplicates
 from candleflow.llm.quality import quality_report
 from candleflow.llm.scoring import lm_scores
 from candleflow.llm.tokens import token_count
+from candleflow.llm.warc import read_archives, write_archives
 
 # Weights dealt in turn to the sources, and the mix's words as a share of the corpus.
 MIX_WEIGHTS = (3.0, 1.0, 2.0)
@@ -72,3 +73,8 @@ def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None)
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rest of the corpus predicts each document."""
     return lm_scores(_table(spark, folder, "documents"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, read them back through the capture index, and tell what each record holds."""
+    return read_archives(write_archives(_table(spark, folder, "pages"))).drop("url")
