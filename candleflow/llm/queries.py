@@ -12,6 +12,7 @@ from candleflow.llm.language import detect, fit
 from candleflow.llm.line_dedup import without_repeated_lines
 from candleflow.llm.mixing import drawn
 from candleflow.llm.near_duplicates import near_duplicates
+from candleflow.llm.pii import KINDS, personal_data, span_text
 from candleflow.llm.quality import quality_report
 from candleflow.llm.scoring import lm_scores
 from candleflow.llm.tokens import token_count
@@ -78,3 +79,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read them back through the capture index, and tell what each record holds."""
     return read_archives(write_archives(_table(spark, folder, "pages"))).drop("url")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and list of the personal data in every document."""
+    found = personal_data(_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("rules", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(span_text(F.col("rules")), 256).alias("base_sha256"),
+        span_text(F.concat("rules", "found")).alias("spans"),
+    )
