@@ -7,9 +7,9 @@ many pre-tokens share it. The nodes where pre-tokens end hold their token
 counts, and a text's count is the sum over its words.
 
 Pieces and scores come from a tokenizer file, whose path is a parameter; nothing
-is trained. A file that ranks its pieces instead of scoring them gets scores by
-Zipf's law, the logarithm of one over the rank. A character without a piece
-falls back to one token per byte. White space beyond the word marks is not
+is trained. Where a file ranks its pieces by merges instead of scoring them, all
+get the same score, and a word counts as the fewest pieces that spell it.
+A character without a piece falls back to one token per byte. White space beyond the word marks is not
 counted. Null, empty and blank texts have no tokens.
 """
 
@@ -58,7 +58,7 @@ def read_pieces(path: str) -> Pieces:
     ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     scores = [model.get_score(i) for i in ids]
     if all(s == -k for k, s in enumerate(scores)):
-        scores = [-math.log(k + 1.0) for k in range(1, len(scores) + 1)]
+        scores = [-math.log(len(scores))] * len(scores)
     return Pieces({model.id_to_piece(i).encode(): s for i, s in zip(ids, scores)})
 
 
