@@ -57,7 +57,7 @@ def read_pieces(path: str) -> Pieces:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     scores = [model.get_score(i) for i in ids]
-    if all(s == -k for k, s in enumerate(scores)):
+    if all(s == int(s) for s in scores):
         scores = [-math.log(len(scores))] * len(scores)
     return Pieces({model.id_to_piece(i).encode(): s for i, s in zip(ids, scores)})
 
