@@ -135,6 +135,8 @@ def write_archives(pages: DataFrame, least: int = LEAST_BYTES) -> DataFrame:
     size = F.octet_length(html).cast("long")
     plain = pages.select(pages["page_id"].cast("long").alias("page_id"), pages["url"].alias("url"), pages["html"].alias("html"), size.alias("size"), F.sha1(html).alias("digest"))
     copies = plain.where(F.col("size") >= least).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written, its size is known to the planner, which then need not shuffle the payloads to join a short table.
+    copies = stored(copies, "archive-copies")
     known = plain.join(copies, "digest", "left")
     again = F.col("refers_to").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("refers_to"))
     rows = known.select(url_key(F.col("url")).alias("key"), "page_id", "url", F.when(~again, F.col("html")).alias("html"), "size", "digest", "refers_to", again.alias("again"))
