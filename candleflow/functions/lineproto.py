@@ -29,17 +29,21 @@ def tag_value(symbol) -> Column:
 def float_text(x) -> Column:
     """Plain decimal text that reads back to the same double.
 
-    Spark prints doubles outside [1e-3, 1e7) in exponent form; those go through
-    an exact decimal and lose their trailing zeros instead.
+    Spark prints doubles outside [1e-3, 1e7) as shortest digits and an exponent;
+    the decimal point is moved within those digits, so none is lost.
     """
     x = _col(x)
+    text = x.cast("string")
+    digits = F.regexp_replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    places = exponent + 1 - F.length(digits)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), places), F.lit(".0"))
+    split = F.concat(F.substring(digits, F.lit(1), exponent + 1), F.lit("."), F.substring(digits, exponent + 2, F.length(digits)))
+    moved = F.when(exponent < 0, small).when(places >= 0, whole).otherwise(split)
+    signed = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), moved)
     finite = ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
-    plain_range = (F.abs(x) >= 1e-3) & (F.abs(x) < 1e7) | (x == 0)
-    as_decimal = F.regexp_replace(
-        F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    exact = F.when(as_decimal.isNotNull() & (F.abs(x) >= 1e-15), as_decimal).otherwise(x.cast("string"))
-    return F.when(finite, F.when(plain_range, x.cast("string")).otherwise(exact))
+    return F.when(finite, F.when(text.contains("E"), signed).otherwise(text))
 
 
 def field_set(avg_price, max_price, min_price, sum_volume, count_trades) -> Column:

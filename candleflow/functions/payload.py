@@ -132,8 +132,12 @@ def epoch_seconds_of(text) -> Column:
 
 def iso_timestamp(text) -> Column:
     """ISO-8601 date-time text; ``T`` or a space between date and time, an
-    offset or ``Z`` honoured, no zone read in the session zone (UTC)."""
-    return F.try_to_timestamp(_col(text))
+    offset or ``Z`` honoured, no zone read in the session zone (UTC).
+
+    The text must begin with a full date: a bare clock time is no event time,
+    though Spark would read it as a time of today."""
+    text = _col(text)
+    return F.when(text.rlike(r"^\s*[+-]?[0-9]{4,6}-[0-9]{1,2}-[0-9]{1,2}"), F.try_to_timestamp(text))
 
 
 def event_time_parts(payload, field: str = "timestamp"):
@@ -158,7 +162,7 @@ def event_time_source(payload) -> Column:
 # A whole JSON scalar: number, string, or literal (bare NaN/Infinity included).
 JSON_SCALAR = (
     r'^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'
-    r'|"([^"\\]|\\.)*"|true|false|null|[+-]?(NaN|Infinity))$'
+    r'|"(?:[^"\\]++|\\.)*+"|true|false|null|[+-]?(NaN|Infinity))$'
 )
 
 

@@ -43,9 +43,11 @@ def aggregate_bars(ticks: DataFrame, width: str = DEFAULTS.bar_width) -> DataFra
 def windowed_bars(ticks: DataFrame, width: str = DEFAULTS.bar_width) -> DataFrame:
     """Bars keyed by Spark's ``window`` struct, as streaming aggregation needs.
 
-    Use on a watermarked stream so each window's state can be evicted.
+    Use on a watermarked stream so each window's state can be evicted. Ticks
+    that already carry their ``window`` keep it.
     """
-    bars = ticks.groupBy(F.window("event_ts", width).alias("window"), "symbol").agg(*bar_measures())
+    window = F.col("window") if "window" in ticks.columns else F.window("event_ts", width).alias("window")
+    bars = ticks.groupBy(window, "symbol").agg(*bar_measures())
     return bars.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *BAR_COLUMNS[2:]
     )

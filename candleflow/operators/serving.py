@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candleflow.functions.times import as_timestamp, duration_micros, floor_time, parse_iso_text
+from candleflow.functions.times import as_timestamp, duration_micros, floor_time, iso_text, parse_iso_text
 from candleflow.operators.store import current_documents, store_bars
 
 # Buckets generated per chunk when expanding a series' bucket list.
@@ -29,18 +29,28 @@ def in_range(bars: DataFrame, start, end, column: str = "window_start") -> DataF
     return bars.where((c >= as_timestamp(start)) & (c < as_timestamp(end)))
 
 
+def near_range(docs: DataFrame, start, end) -> DataFrame:
+    """Documents whose window_start text can lie in [start, end).
+
+    The text sorts like the time, so the comparison reaches the table's scan
+    and skips files and row groups outside the range.
+    """
+    c = F.col("window_start")
+    return docs.where((c >= iso_text(as_timestamp(start))) & (c <= iso_text(as_timestamp(end))))
+
+
 def time_range_filter(docs: DataFrame, start, end) -> DataFrame:
     """Store documents whose window_start text, read as UTC, lies in [start, end).
 
     Documents are returned unchanged: duplicates and null symbols are kept.
     """
     t = parse_iso_text("window_start")
-    return docs.where((t >= as_timestamp(start)) & (t < as_timestamp(end)))
+    return near_range(docs, start, end).where((t >= as_timestamp(start)) & (t < as_timestamp(end)))
 
 
 def ranged_bars(docs: DataFrame, start, end, step: str) -> DataFrame:
     """Current store bars in range, with their bucket."""
-    bars = in_range(store_bars(docs), start, end)
+    bars = in_range(store_bars(near_range(docs, start, end)), start, end)
     return bars.withColumn("bucket", floor_time("window_start", step))
 
 

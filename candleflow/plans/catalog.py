@@ -432,7 +432,7 @@ def stream_canonical_ticks(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream_canonical_ticks")
     messages = T.stream_table(spark, folder, T.MESSAGE_LOG)
     SJ.stream_ticks_to_table(messages, f"{root}/ticks", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/ticks").drop("event_date")
+    return spark.read.parquet(f"{root}/ticks").drop("batch", "event_date")
 
 
 def stream_csv_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
