@@ -87,7 +87,7 @@ def _variants(candidates: DataFrame) -> DataFrame:
 
 def _near(candidates: DataFrame) -> DataFrame:
     """Lines (a, b) that are within one edit of an earlier line."""
-    v = _variants(candidates)
+    v = stored(_variants(candidates), "line-variants")
     head = F.struct("at", "a", "b")
     # Exchanged words meet at the same place; an inserted word meets the undeleted line.
     heads = v.groupBy("size", "key", "place").agg(F.min(head).alias("head"), F.max(head).alias("last")).where(F.col("head") < F.col("last"))
