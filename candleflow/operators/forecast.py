@@ -3,15 +3,14 @@
 Features are scale-free transforms of the line's fields (returns and ranges
 relative to the open, vwap relative to the close, log volume and log count),
 so one model serves assets whose prices differ by orders of magnitude. Rows
-are split into train and held-out test by a hash of (file_name, line_no),
-which is stable across runs and needs no shuffle. The report compares the
+are split into train and held-out test by a hash of the line's text, so a line
+that was sent again under another file name never lies on both sides. The report compares the
 model with the baseline that always predicts the training mean.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -33,12 +32,13 @@ def wide_training_rows(lines: DataFrame) -> DataFrame:
 
     names = ("count", "open", "high", "low", "close", "volume", "vwap", "target")
     values = F.struct(*[num(n).alias(n) for n in names])
-    rows = with_computed_once(wide.select("file_name", "line_no", "parts"), "v", values).select(
-        "file_name", "line_no", "v.*"
+    rows = with_computed_once(wide.select("file_name", "line_no", F.xxhash64("line").alias("line_key"), "parts"), "v", values).select(
+        "file_name", "line_no", "line_key", "v.*"
     )
     feats = rows.select(
         "file_name",
         "line_no",
+        "line_key",
         "target",
         ((F.col("close") - F.col("open")) / F.col("open")).alias("ret_oc"),
         ((F.col("high") - F.col("low")) / F.col("open")).alias("range_hl"),
@@ -53,41 +53,37 @@ def wide_training_rows(lines: DataFrame) -> DataFrame:
 
 
 def split_column(test_share: float = 0.2):
-    bucket = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(1000))
+    bucket = F.pmod(F.col("line_key"), F.lit(1000))
     return F.when(bucket < int(test_share * 1000), "test").otherwise("train")
 
 
 def train_and_score(lines: DataFrame, test_share: float = 0.2, reg: float = 0.0) -> DataFrame:
-    """Fit on the train split, score both splits; one row per (model, split)."""
-    data = wide_training_rows(lines).withColumn("split", split_column(test_share))
+    """Fit on the train split, score both splits; one row per (model, split) that has rows.
+
+    The features are checkpointed, so the feed is parsed once, and all errors
+    come from one aggregation.
+    """
+    data = wide_training_rows(lines).withColumn("split", split_column(test_share)).checkpoint()
     train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),
             LinearRegression(featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=0.0),
         ]
     )
-    model = pipe.fit(train)
     mean = train.select(F.avg("target")).first()[0]
-    spark = lines.sparkSession
-    rows = []
-    for split, part in (("train", train), ("test", test)):
-        scored = model.transform(part).select("target", "prediction").withColumn("baseline", F.lit(mean))
-        n = scored.count()
-        for name, col in (("linear", "prediction"), ("mean_baseline", "baseline")):
-            if n == 0:
-                rows.append((name, split, 0, None, None, None))
-                continue
-            ev = RegressionEvaluator(labelCol="target", predictionCol=col)
-            rows.append(
-                (
-                    name,
-                    split,
-                    n,
-                    float(ev.setMetricName("rmse").evaluate(scored)),
-                    float(ev.setMetricName("mae").evaluate(scored)),
-                    float(ev.setMetricName("r2").evaluate(scored)),
-                )
-            )
-    return spark.createDataFrame(rows, "model string, split string, rows bigint, rmse double, mae double, r2 double")
+    predicted = F.array(
+        F.struct(F.lit("linear").alias("model"), F.col("prediction").alias("value")),
+        F.struct(F.lit("mean_baseline").alias("model"), F.lit(mean).alias("value")),
+    )
+    scored = pipe.fit(train).transform(data).select("split", "target", F.explode(predicted).alias("p"))
+    error = F.col("target") - F.col("p.value")
+    return (
+        scored.groupBy(F.col("p.model").alias("model"), "split")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+            F.avg(F.abs(error)).alias("mae"),
+            (1 - F.try_divide(F.avg(error * error), F.var_pop("target"))).alias("r2"),
+        )
+    )

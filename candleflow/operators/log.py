@@ -24,18 +24,14 @@ def clean_log(messages: DataFrame) -> DataFrame:
 def peek(messages: DataFrame, n: int = DEFAULTS.peek_messages) -> DataFrame:
     """The first ``n`` messages by broker time, partition and offset (all when n <= 0).
 
-    Read-only: no consumer position is touched. With n > 0 the log is never
-    fully sorted or shuffled.
+    Read-only: no consumer position is touched. The first ids are found on
+    narrow columns with a top-n; only their payloads are fetched.
     """
     order = ["timestamp", "partition", "offset"]
     raw = messages.select("partition", "offset", "timestamp", "value")
     if n > 0:
-        # Copies of one message share a dense rank, so keeping ranks <= n keeps
-        # exactly the first n messages with their copies. Spark applies the
-        # rank limit inside each partition before the single-partition window,
-        # so about n rows per partition move, never the whole log.
-        ranked = raw.withColumn("_rank", F.dense_rank().over(Window.orderBy(*order)))
-        raw = ranked.where(F.col("_rank") <= n).drop("_rank")
+        first = messages.select(*order).distinct().orderBy(*order).limit(n).select(F.struct(*order).alias("first"))
+        raw = raw.join(first, F.struct(*order).eqNullSafe(F.col("first")), "left_semi")
     text = P.utf8_text("value")
     rows = unique_messages(raw).select(
         "partition", "offset", "timestamp", text.alias("payload"), P.json_kind(text).isNotNull().alias("json_ok")
@@ -100,13 +96,11 @@ def group_positions(messages: DataFrame, commits: DataFrame, group: str = DEFAUL
 def pending_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after their partition's position: partition, offset, timestamp, value.
 
-    ``positions`` has one row per partition, so the join shuffles the log once
-    on partition at most; adaptive execution broadcasts the position table
-    when its measured size is small, and splits a partition that holds a large
-    share of the log when it does not.
+    ``positions`` has one row per topic partition, so it is broadcast and the
+    log is filtered where it is read.
     """
     log = messages.select("partition", "offset", "timestamp", "value")
-    pending = log.join(positions.select("partition", "position"), "partition").where(F.col("offset") >= F.col("position"))
+    pending = log.join(F.broadcast(positions.select("partition", "position")), "partition").where(F.col("offset") >= F.col("position"))
     # Copies of a message share its offset, so they are filtered alike; only
     # the pending messages are de-duplicated.
     return unique_messages(pending.select("partition", "offset", "timestamp", "value"))

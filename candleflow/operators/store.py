@@ -18,6 +18,10 @@ from candleflow.functions.times import iso_text, parse_iso_text
 
 KEY = ["symbol", "window_start"]
 
+# Which write a stored document came from; null for documents of an export.
+STAMP = ("written_at", "run_id", "batch_id")
+STAMP_SCHEMA = "written_at timestamp, run_id int, batch_id bigint"
+
 
 def bar_documents(bars: DataFrame) -> DataFrame:
     """Bars (TIMESTAMP window bounds) as documents with ISO text bounds; nulls stay null."""
@@ -67,19 +71,23 @@ def upsert(docs: DataFrame, writes: DataFrame) -> DataFrame:
     ``writes`` are bars with TIMESTAMP bounds plus run_id, batch_id and
     written_at. The latest write of a key (written_at, then run and batch)
     replaces the whole document, nulls included; the key keeps its existing
-    doc_id, or gets a new one. Store and writes go through one shuffle on the
+    doc_id, or gets a new one. The result carries the stamp of each document's
+    write, so an older write that arrives in a later merge doesn't win; a
+    document without a stamp is older than every write. Store and writes go through one shuffle on the
     key: both sides are unioned and reduced with ``max_by``.
     """
     body = ["window_end", *BAR_MEASURES]
+    stamp = [F.col(c) if c in docs.columns else F.lit(None).alias(c) for c in STAMP]
+    written_at, run_id, batch_id = stamp
     store_side = docs.select(
         F.col("symbol"),
         F.col("window_start"),
         F.col("doc_id"),
         F.struct(
+            written_at.cast("timestamp").alias("written_at"),
+            run_id.cast("int").alias("run_id"),
+            batch_id.cast("bigint").alias("batch_id"),
             F.lit(0).alias("src"),
-            F.lit(None).cast("timestamp").alias("written_at"),
-            F.lit(None).cast("int").alias("run_id"),
-            F.lit(None).cast("bigint").alias("batch_id"),
             F.col("doc_id").alias("doc_id"),
         ).alias("rank"),
         F.struct(*[F.col(c) for c in body]).alias("body"),
@@ -90,10 +98,10 @@ def upsert(docs: DataFrame, writes: DataFrame) -> DataFrame:
         iso_text("window_start").alias("window_start"),
         F.lit(None).cast("string").alias("doc_id"),
         F.struct(
-            F.lit(1).alias("src"),
             F.col("written_at"),
             F.col("run_id").cast("int").alias("run_id"),
             F.col("batch_id").cast("bigint").alias("batch_id"),
+            F.lit(1).alias("src"),
             F.lit(None).cast("string").alias("doc_id"),
         ).alias("rank"),
         F.struct(
@@ -117,6 +125,7 @@ def upsert(docs: DataFrame, writes: DataFrame) -> DataFrame:
         "window_start",
         F.col("winner.body.window_end").alias("window_end"),
         *[F.col(f"winner.body.{c}").alias(c) for c in BAR_MEASURES],
+        *[F.col(f"winner.rank.{c}").alias(c) for c in STAMP],
     )
 
 

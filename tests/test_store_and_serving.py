@@ -71,6 +71,19 @@ def test_document_store_versions_by_day(spark, scratch):
     assert got == {"2024-01-01T00:00:00": 3, "2024-01-02T00:00:00": 2}
 
 
+def test_an_older_write_in_a_later_batch_does_not_win(spark, scratch):
+    store = DocumentStore(spark, f"{scratch}/store")
+    exported = ("65920080" + "0" * 16, "A", "2024-01-01T00:00:00", "2024-01-01T00:01:00", 1.0, 1.0, 1.0, 5.0, 1)
+    store.seed(spark.createDataFrame([exported], DOC_SCHEMA))
+    newer, older = _write(0, 1, "A", 0, 3, written=5), _write(0, 0, "A", 0, 2, written=1)
+    for i, batch in enumerate([newer, older, newer, older]):
+        store.upsert(spark.createDataFrame([batch], WRITE_SCHEMA))
+        if i == 1:
+            store.compact()
+        assert [(r.count_trades, r.doc_id) for r in store.read().collect()] == [(3, exported[0])]
+    assert store.read().columns == [c.split(" ")[0] for c in DOC_SCHEMA.split(", ")]
+
+
 def test_documents_and_points(spark):
     bars = spark.createDataFrame(
         [("BTC USD", _m(0), _m(1), 15.0, 20.0, 10.0, None, 2), (None, _m(0), _m(1), None, None, None, None, 1),
