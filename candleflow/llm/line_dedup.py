@@ -106,7 +106,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     text = F.coalesce(docs["text"], F.lit(""))
     keyed = docs.select(docs["doc_id"].alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     split = keyed.select("doc_id", "text_key", F.posexplode(lines(F.col("text"))).alias("no", "line"))
-    split = split.select("doc_id", "text_key", "no", words(F.col("line")).alias("w")).where(F.size("w") > 0)
+    # A filter on the words themselves would split every line twice.
+    split = split.where(F.col("line").rlike("[^ \\t-\\r]")).select("doc_id", "text_key", "no", words(F.col("line")).alias("w"))
     long = F.size("w") >= LEAST_WORDS
     seen = split.select(
         "doc_id", "text_key", "no",
