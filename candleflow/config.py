@@ -29,6 +29,8 @@ class Defaults:
     latest_docs: int = 5
     top_k: int = 5
     send_retries: int = 5
+    # Input bytes that one micro-batch of a file stream takes.
+    stream_batch_bytes: int = 64 << 30
 
 
 DEFAULTS = Defaults()

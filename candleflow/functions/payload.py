@@ -45,12 +45,15 @@ def raw_payload(text) -> Column:
 
     Values keep their JSON text (strings unquoted, nested values compact).
     Repeated keys stay in the map; lookups with ``payload[key]`` return the
-    first occurrence. The parser ignores text after a complete value, so a
-    value must also end with ``}`` to count as one object.
+    first occurrence. The parser ignores text after a complete value, so the
+    text is parsed as the only element of an array: whatever follows the object
+    then breaks the array or adds to it.
     """
     text = _col(text)
-    parsed = F.from_json(text, PAYLOAD_TYPE)
-    return F.when(text.rlike(r"\}[ \t\r\n]*$"), parsed)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{PAYLOAD_TYPE}>")
+    # Bound to a variable, so that the text is parsed once.
+    only = F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found[0])), F.lit(0))
+    return F.when(text.rlike(r"\}[ \t\r\n]*$"), only)
 
 
 def clean_payload(raw) -> Column:
@@ -171,9 +174,7 @@ def json_kind(text) -> Column:
 
     Bare NaN and Infinity tokens count as numbers, as in the message decoder.
     Spark's JSON readers stop after the first complete value, so scalars must
-    match a whole-text pattern, and objects and arrays must end with their
-    closing bracket; text that continues after a complete object and happens
-    to end in a brace is not detected.
+    match a whole-text pattern, and arrays must end with their closing bracket.
     """
     text = _col(text)
     trimmed = F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")

@@ -33,6 +33,8 @@ from candleflow.streaming import jobs as SJ
 from candleflow.streaming.bars import RunReport
 
 PANEL_STEP = "1 hour"
+# Tasks that write one date of a table partitioned by date.
+FILES_PER_DATE = 64
 BAR_SCHEMA = (
     "window_start timestamp, window_end timestamp, symbol string, avg_price double, max_price double, "
     "min_price double, sum_volume double, count_trades bigint"
@@ -70,7 +72,10 @@ def canonical_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical ticks (processing-time fallback), written partitioned by event date and read back."""
     out = run_folder(spark, "canonical_ticks")
     ticks = _ticks(spark, folder, fallback=F.current_timestamp())
-    ticks.withColumn("event_date", F.to_date("event_ts")).write.partitionBy("event_date").parquet(out)
+    # One task per date would be skewed and every task for every date would write many small files.
+    slot = F.pmod(F.xxhash64("partition", "offset"), F.lit(FILES_PER_DATE))
+    dated = ticks.withColumn("event_date", F.to_date("event_ts")).repartition("event_date", slot)
+    dated.write.partitionBy("event_date").parquet(out)
     return spark.read.parquet(out).drop("event_date")
 
 
@@ -415,14 +420,15 @@ def stream_late_drop_count(spark: SparkSession, folder: str) -> DataFrame:
     return report.as_frame(spark)
 
 
-def stream_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole streaming job from the earliest offset: bars to the store, points and audit."""
+def stream_minute_bars(spark: SparkSession, folder: str, starting: str = "earliest") -> DataFrame:
+    """The whole streaming job from a starting position: bars to the store, points and audit."""
     use_utc(spark)
     root = run_folder(spark, "stream_minute_bars")
     store = DocumentStore(spark, f"{root}/store")
     store.seed(T.bar_docs(spark, folder))
     sinks = Sinks(f"{root}/store", f"{root}/points", f"{root}/audit")
     messages = T.stream_table(spark, folder, T.MESSAGE_LOG)
+    messages = topic_log.from_position(messages, T.message_log(spark, folder), starting)
     SJ.stream_bars_to_stores(spark, messages, sinks, f"{root}/emitted", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/emitted/batch=*").select(*BAR_COLUMNS)
 

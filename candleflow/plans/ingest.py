@@ -34,7 +34,7 @@ def ingest_feed(
     log_root: str,
     run_id: str,
     clock=None,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> IngestOutput:
     """Validate, parse and publish feed lines.
 

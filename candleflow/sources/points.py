@@ -44,8 +44,9 @@ def read_points(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(f"{folder}/batch=*").select(F.col("value").alias("line"))
 
 
-def append_audit(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    rows.write.mode("append").parquet(path)
+def write_audit(path: str, batch: str, rows: DataFrame) -> None:
+    """Record a batch's audit rows in a folder of its own, so that a replayed batch replaces them."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")
 
 
 def read_audit(spark: SparkSession, path: str, schema: str) -> DataFrame:

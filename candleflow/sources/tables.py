@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candleflow.config import DEFAULTS
 from candleflow.sources import fs
 
 MESSAGE_LOG = "tick_messages"
@@ -64,18 +65,24 @@ def bar_writes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, BAR_WRITES)
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, name: str, max_files: int | None = None, max_bytes: int = DEFAULTS.stream_batch_bytes
+) -> DataFrame:
     """A table read as a file stream; each new Parquet file is new input.
 
     A table stored as a folder of part files streams that folder; a table
     stored as one file streams the data folder filtered to that file name.
     The schema comes from the files already there, since a stream cannot infer.
+    A micro-batch takes files up to ``max_bytes``, or ``max_files`` if given, so
+    a backlog is worked off in steps of bounded state.
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
