@@ -43,7 +43,7 @@ def test_store_days_are_utc_in_any_session_zone(spark, scratch):
             F.lit(symbol).alias("symbol"), at.alias("window_start"), at.alias("window_end"),
             *[F.lit(1.0).alias(c) for c in ("avg_price", "max_price", "min_price", "sum_volume")],
             F.lit(1).cast("long").alias("count_trades"), F.lit(0).alias("run_id"), F.lit(0).cast("long").alias("batch_id"), at.alias("written_at"),
-        )
+        )
         store.upsert(writes("A"))
         store.upsert(writes("B"))
         assert {r.symbol for r in store.read().collect()} == {"A", "B"}
