@@ -113,7 +113,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "doc_id", "text_key", "no",
         F.xxhash64("w").alias("a"), F.xxhash64(F.lit(1), "w").alias("b"),
         F.when(long, _half_keys(F.col("w"), F.size("w"))).alias("half"),
-    )
+    )
     seen = stored(seen, "line-keys")
 
     side = lambda name: seen.select(F.explode(f"half.{name}").alias("half"), "a", F.lit(name == "first").alias("left"))

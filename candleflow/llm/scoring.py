@@ -72,7 +72,7 @@ def lm_scores(docs: DataFrame) -> DataFrame:
             "chunk": pa.array([key[0].as_py()] * tables, pa.int32()),
             "grams": pa.array([grams[a:b].tobytes() for a, b in parts], pa.binary()),
             "counts": pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in parts], pa.binary()),
-        })
+        })
 
     def add_up(key, table):
         grams = [np.frombuffer(x, dtype=np.uint64) for x in table["grams"].to_pylist()]
@@ -84,7 +84,7 @@ def lm_scores(docs: DataFrame) -> DataFrame:
             "chunk": table["chunk"].cast(pa.int32()),
             "part": table["part"].cast(pa.int32()),
             "totals": pa.array([totals[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-        })
+        })
 
     def score(table, answers):
         texts = _texts(table)
@@ -115,7 +115,7 @@ def lm_scores(docs: DataFrame) -> DataFrame:
             "n_words": pa.array(n, pa.int64()),
             "log_score": pa.array(logs, pa.float64(), mask=none),
             "mean_log_score": pa.array(logs / np.maximum(n, 1), pa.float64(), mask=none),
-        })
+        })
 
     asked = dealt.groupBy("chunk").applyInArrow(ask, "part int, chunk int, grams binary, counts binary")
     answered = asked.groupBy("part").applyInArrow(add_up, "chunk int, part int, totals binary")

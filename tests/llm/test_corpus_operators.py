@@ -266,5 +266,5 @@ def test_personal_data_rules_and_unseen_identifiers(spark):
     assert spans(plain, "found") == []
     assert spans(many) == [
         ("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999"),
-    ]
+    ]
     assert all(not rows[i].rules for i in [*range(len(ODD)), *range(many + 1, len(texts))])
