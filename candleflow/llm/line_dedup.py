@@ -1,8 +1,9 @@
 """Line deduplication across a corpus by deletion neighbourhoods.
 
 A line is dropped when an earlier line, in order of document id and line
-number, has the same words, or, for lines of eight words or more, differs by
-one word inserted, deleted or exchanged.
+number, has the same words, or, for lines of four words or more, differs by
+one word inserted, deleted or exchanged. In shorter lines one word is most of
+what the line says, so they must be equal.
 
 Lines within one edit of each other become equal once a word is deleted from
 one or both. So each line emits its variants with one word deleted as hashed
@@ -29,12 +30,13 @@ from pyspark.sql import functions as F
 from candleflow.llm.storage import stored
 from candleflow.llm.text import lines, words
 
-LEAST_WORDS = 8
+LEAST_WORDS = 4
 
 
 def _half_keys(w: Column, n: Column) -> Column:
     """Hashes of the first and last half of the words, for partners as long and one word longer or shorter."""
-    whole, less = F.floor(n / 2).cast("int"), F.floor((n - 1) / 2).cast("int")
+    # The shortest lines have no shorter partners.
+    whole, less = F.floor(n / 2).cast("int"), F.floor(F.greatest(n - 1, F.lit(LEAST_WORDS)) / 2).cast("int")
     first = lambda size: F.xxhash64(F.lit("first"), size, F.slice(w, F.lit(1), size))
     last = lambda size: F.xxhash64(F.lit("last"), size, F.slice(w, -size, size))
     sides = lambda key: F.array_distinct(F.array(key(whole), key(less)))

@@ -65,7 +65,7 @@ def test_quality_measures_match_a_plain_count(spark):
 
 
 def _near(a, b):
-    if abs(len(a) - len(b)) > 1 or len(a) < 8 or len(b) < 8:
+    if abs(len(a) - len(b)) > 1 or len(a) < 4 or len(b) < 4:
         return False
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) <= 1
@@ -75,14 +75,15 @@ def _near(a, b):
 
 def test_line_dedup_matches_all_pairs(spark):
     rng = random.Random(2)
-    base = [sentence(rng, n) for n in (8, 9, 10, 15, 16, 30, 3, 2)]
+    base = [sentence(rng, n) for n in (8, 9, 10, 15, 16, 30, 3, 2, 4, 5, 6, 7)]
     pool = list(base)
     for line in base:
         w = line.split(" ")
         i = rng.randrange(len(w))
         pool += [edited(rng, line, 1), " ".join(w[:i] + w[i + 1 :]), " ".join(w[:i] + ["added"] + w[i:]), edited(rng, line, 2)]
         pool += [" ".join(w[1:]), " ".join(w[:-1]), " ".join(["added", *w]), " ".join([*w, "added"])]
-    texts = ODD + ["\n".join(rng.choice([*pool, ""]) for _ in range(rng.randrange(1, 6))) for _ in range(60)]
+    texts = ODD + ["\n".join(rng.choice([*pool, ""]) for _ in range(rng.randrange(1, 6))) for _ in range(90)]
+    texts += ["Copyright 2019 Example Press", "Copyright 2021 Example Press\nAll rights reserved", "All rights waived"]
     seen, expected = [], {}
     for i, text in enumerate(texts):
         for no, line in enumerate((text or "").split("\n")):
@@ -91,6 +92,7 @@ def test_line_dedup_matches_all_pairs(spark):
                 expected.setdefault(i, set()).add(no)
             if w:
                 seen.append(w)
+    assert expected[len(texts) - 2] == {0}
     table = docs(spark, texts)
     found = {r.doc_id: set(r.dropped) for r in repeated_lines(table).collect()}
     assert found == expected
