@@ -1,9 +1,9 @@
 """Benchmark decontamination by template windows.
 
 A benchmark question stays recognisable after its numbers, names and units are
-exchanged. So each word is first put into a canonical form: numbers, names and
-units become typed placeholders (slots), other words lose case and outer
-punctuation. Windows of five canonical words of the corpus are hash-joined with
+exchanged. So each word is first put into a canonical form: numbers in digits or
+words, numbers joined to a unit, names and units become typed placeholders
+(slots), other words lose case and outer punctuation. Windows of five canonical words of the corpus are hash-joined with
 those of the benchmark. A document leaks an item when at least 80% of the
 item's windows occur in it with consistent slots: one item value must stand for
 one document value throughout.
@@ -46,13 +46,26 @@ _LEAKS_ARROW = pa.list_(pa.struct([
 
 _EDGES = b".,;:!?\"'()[]{}<>|*%$&#"
 _NUMBER = re.compile(rb"[+-]?[0-9][0-9.,/:]*(?:st|nd|rd|th)?")
+# A number with its unit: 5kg, 2.5-litre, 12-year-old, 7pm, 20°C, 60km/h, or a currency before it.
+_MEASURED = re.compile(r"[+-]?[0-9][0-9.,/:]*(?:-?[^\W\d_]|[°µ%])[^\W\d_°µ²³/%-]*(?:[-/][^\W\d_]+)*[²³%]?|[+-]?[£€¥₹][+-]?[0-9][0-9.,]*[^\W\d_]*")
+_SMALL = "one two three four five six seven eight nine".split()
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_NUMBER_WORDS = frozenset(
+    w.encode()
+    for w in [
+        *"zero ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen hundred thousand million billion trillion".split(),
+        *"dozen half twice thrice third fourth fifth sixth seventh eighth ninth tenth".split(),
+        *_SMALL, *_TENS, *(f"{t}-{s}" for t in _TENS for s in _SMALL),
+    ]
+)
 # Words of everyday quantities: when one of them is exchanged, the question stays the same.
 _UNITS = frozenset(
     b"mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms pound pounds ounce ounces ton tons "
     b"ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
     b"cent cents dollar dollars euro euros degree degrees percent meter meters metre metres kilometer kilometers kilometre kilometres".split()
 )
-_OTHER, _NUM, _UNIT, _NAME, _FIRST = 0, 1, 2, 3, 4
+_OTHER, _NUM, _UNIT, _NAME, _MEASURE, _FIRST = 0, 1, 2, 3, 4, 5
+_SLOTS = (_NUM, _UNIT, _NAME, _MEASURE)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,13 +73,20 @@ def canonical(word: bytes) -> int | bytes:
     """The number of a placeholder, or the word in lower case without outer punctuation."""
     bare = word.strip(_EDGES)
     first = bare[:1]
+    low = bare.lower()
+    if low in _NUMBER_WORDS:
+        return _NUM
+    head, joined, tail = low.partition(b"-")
+    if joined and head in _NUMBER_WORDS and tail.split(b"-")[0] in _UNITS:
+        return _MEASURE
     if not b"a" <= first <= b"z":
         if first <= b"9" and _NUMBER.fullmatch(bare):
             return _NUM
         text = bare.decode()
+        if _MEASURED.fullmatch(text):
+            return _MEASURE
         if len(text) > 1 and text[0].isupper() and text[1:].islower():
             return _NAME
-    low = bare.lower()
     return _UNIT if low in _UNITS else low
 
 
@@ -157,10 +177,10 @@ class Block:
         kind = {p: forms[own[p[0]]] for p in pairs}
         value = lambda w: w.strip(_EDGES)
         for p in pairs:
-            if kind[p] in (_NUM, _UNIT, _NAME):
+            if kind[p] in _SLOTS:
                 slots[kind[p], value(own[p[0]])][value(ws[p[1]])] += 1
         usual = {s: max(c, key=lambda v: (c[v], v)) for s, c in slots.items()}
-        agrees = {p: kind[p] not in (_NUM, _UNIT, _NAME) or usual[kind[p], value(own[p[0]])] == value(ws[p[1]]) for p in pairs}
+        agrees = {p: kind[p] not in _SLOTS or usual[kind[p], value(own[p[0]])] == value(ws[p[1]]) for p in pairs}
         good = [(h, at, there) for h, at, there in near if all(agrees[at + j, there + j] for j in range(size))]
         coverage = len({h for h, _, _ in good}) / self.distinct[k]
         if coverage < LEAST_COVERAGE:

@@ -144,6 +144,23 @@ def test_leaks_survive_exchanged_slots_only_if_consistent(spark):
     assert leaked_items(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_leaks_survive_exchanged_number_words_and_measures(spark):
+    apples = "a farmer packs three crates of ripe apples and then carries them slowly up the hill to the old village market"
+    flour = "the baker pours 5kg of white flour into a wide bowl and stirs it for seven minutes before adding any warm milk to the soft dough"
+    walk = "each twelve-year-old child walks a 3-mile path and pays €4 for lunch at the small wooden hut beside the lake"
+    texts = [
+        apples.replace("three", "five"),
+        apples.replace("three", "12"),
+        flour.replace("5kg", "7kg"),
+        flour.replace("5kg", "750g").replace("seven", "twenty-five"),
+        walk.replace("3-mile", "10-km").replace("€4", "€6.50"),
+        apples.replace("farmer", "driver").replace("crates", "lorries").replace("hill", "road"),
+    ]
+    bench = spark.createDataFrame(list(enumerate([apples, flour, walk])), "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id, r.exact) for r in leaked_items(docs(spark, texts), bench).collect()}
+    assert found == {(0, 0, False), (1, 0, False), (2, 1, False), (3, 1, False), (4, 2, False)}
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rng = random.Random(5)
     texts = ODD + [sentence(rng, rng.randrange(5, 60)) for _ in range(400)]
