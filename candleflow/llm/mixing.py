@@ -56,8 +56,9 @@ def targets(sources: DataFrame, budget: float, most: float = MOST_PASSES) -> Dat
     )
     level = (budget * F.col("all_words") - F.col("caps_before")) / (F.col("all_weights") - F.col("weights_before"))
     leveled = capped.withColumn("level", F.when(level * F.col("weight") <= F.col("cap"), level))
-    # The first source below its cap sets the level for all after it.
-    leveled = leveled.withColumn("level", F.min_by("level", F.when(F.col("level").isNotNull(), F.col("cap") / F.col("weight"))).over(everything))
+    # The first source below its cap sets the level for all after it; equal ratios count in the order of their sources.
+    place = F.struct(F.col("cap") / F.col("weight"), "source")
+    leveled = leveled.withColumn("level", F.min_by("level", F.when(F.col("level").isNotNull(), place)).over(everything))
     return leveled.select("source", "weight", "source_size", F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target"))
 
 
@@ -124,14 +125,19 @@ def drawn(docs: DataFrame, weights: tuple[float, ...], budget: float, keep: list
 
     known = goals.select(F.col("source").alias("name"), "source_size", "target", "source_no", "blocks", "passes")
     rows = rows.join(known, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn("block", F.pmod("order", "blocks"))
-    before = F.sum("words").over(Window.partitionBy("source_no").orderBy("block")) - F.col("words")
+    # Long documents can leave blocks empty, so the blocks that hold some are numbered anew, those without words last.
+    blocks = Window.partitionBy("source_no").orderBy(F.col("words") == 0, "block")
+    before = F.sum("words").over(blocks) - F.col("words")
     held = rows.groupBy("source_no", "block").agg(F.sum("size").alias("words"))
     held = held.join(goals.select("source_no", "rest"), "source_no")
-    held = held.select("source_no", "block", "words", F.greatest(F.least(F.col("rest") - before, F.col("words")), F.lit(0.0)).alias("wanted"))
+    wanted = F.greatest(F.least(F.col("rest") - before, F.col("words")), F.lit(0.0)).alias("wanted")
+    held = held.select(
+        "source_no", "block", "words", wanted, (F.row_number().over(blocks) - 1).alias("number"), F.count("*").over(Window.partitionBy("source_no")).alias("held")
+    )
     held = stored(held, "mix-blocks")
 
-    draws = held.groupBy("source_no").agg(F.sum((F.col("wanted") > 0).cast("long")).alias("parts"))
-    draws = goals.join(draws, "source_no").select("source_no", (F.col("passes") * F.col("blocks") + F.col("parts")).alias("draws"))
+    draws = held.groupBy("source_no").agg(F.sum((F.col("wanted") > 0).cast("long")).alias("parts"), F.count("*").alias("held"))
+    draws = goals.join(draws, "source_no").select("source_no", (F.col("passes") * F.col("held") + F.col("parts")).alias("draws"))
     total = draws.agg(F.sum("draws")).first()[0] or 0
     shards = _shards(draws, 1 << max(0, (total // SHARD_DRAWS).bit_length()), seed)
 
@@ -142,8 +148,8 @@ def drawn(docs: DataFrame, weights: tuple[float, ...], budget: float, keep: list
     part = (F.col("wanted") > 0) & (F.col("middle") <= F.col("wanted"))
     copies = F.col("passes") + part.cast("long")
     passes = F.when(copies > 0, F.sequence(F.lit(0).cast("long"), copies - 1))
-    rows = rows.select("row", "size", "source_size", "target", "source_no", "blocks", "block", "order", F.explode_outer(passes).alias("pass"))
-    rows = rows.withColumn("draw", F.col("pass") * F.col("blocks") + F.col("block"))
+    rows = rows.select("row", "size", "source_size", "target", "source_no", "held", "number", "order", F.explode_outer(passes).alias("pass"))
+    rows = rows.withColumn("draw", F.col("pass") * F.col("held") + F.col("number"))
     return rows.join(shards, ["source_no", "draw"], "left").select(
         "row", "size", "source_size", "target", "pass", "shard", F.xxhash64(F.lit(seed + 1), "order", "pass").alias("order")
     )

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from candleflow.llm import mixing
 from candleflow.llm.decontaminate import leaked_items, without_leaks
 from candleflow.llm.language import detect, fit
 from candleflow.llm.line_dedup import repeated_lines, without_repeated_lines
@@ -197,6 +198,17 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert mixed(table.limit(0), (1.0,), 1.0).count() == 0
 
 
+@pytest.mark.parametrize("budget", [0.5, 1.5])
+def test_mix_keeps_sources_of_few_long_documents(spark, monkeypatch, budget):
+    monkeypatch.setattr(mixing, "BLOCK_WORDS", 10)
+    rng = random.Random(9)
+    table = docs(spark, [sentence(rng, 6) for _ in range(48)], source=lambda i: f"s{i % 24:02}")
+    taken = Counter()
+    for r in drawn(table, (1.0,), budget, keep=["source"]).collect():
+        taken[r.row.source] += r["size"] if r.shard is not None else 0
+    assert taken == {f"s{i:02}": 12 * budget for i in range(24)}
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(6)
     syllables = {"xx": "ka to mi ra su ne".split(), "yy": "bru gla sche wint dor fle".split(), "zz": "ça é où ñi lé ão".split()}
