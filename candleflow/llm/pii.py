@@ -4,7 +4,8 @@ The rules find e-mail addresses, IP addresses, payment cards and phone numbers.
 These seed a search for identifiers of unknown form: the label before a value,
 such as ``member id:`` or ``contact=``, is a lexical pattern. Patterns and the
 values that they introduce form a graph. In each round a pattern scores the
-mean of its values, and a value that no rule knows scores as its best pattern.
+mean of its values, and a value that no rule knows scores as the best of its
+other patterns: what a pattern says of its values is no evidence for itself.
 Patterns that mostly introduce personal data, with enough different seeds, then
 mark every identifier-like value after them.
 
@@ -127,8 +128,12 @@ def trusted_labels(labelled: DataFrame) -> DataFrame:
     scored = edges.withColumn("score", F.col("known").cast("double"))
     for _ in range(ROUNDS):
         labels = scored.groupBy("label").agg(F.avg("score").alias("mean"), F.sum(F.col("known").cast("int")).alias("seeds"))
-        values = edges.join(labels, "label").groupBy("value").agg(F.max("mean").alias("best"))
-        scored = edges.join(values, "value").withColumn("score", F.when(F.col("known"), 1.0).otherwise(F.col("best")))
+        rated = edges.join(labels.select("label", "mean"), "label")
+        best = rated.groupBy("value").agg(F.max(F.struct("mean", "label")).alias("best"))
+        runner_up = F.max(F.when(F.col("label") != F.col("best.label"), F.col("mean"))).alias("second")
+        values = rated.join(best, "value").groupBy("value", "best").agg(runner_up)
+        other = F.when(F.col("label") == F.col("best.label"), F.coalesce("second", F.lit(0.0))).otherwise(F.col("best.mean"))
+        scored = edges.join(values, "value").withColumn("score", F.when(F.col("known"), 1.0).otherwise(other))
     return labels.where((F.col("mean") >= LEAST_SCORE) & (F.col("seeds") >= LEAST_SEEDS)).select("label")
 
 

@@ -16,7 +16,7 @@ from candleflow.llm.language import detect, fit
 from candleflow.llm.line_dedup import repeated_lines, without_repeated_lines
 from candleflow.llm.mixing import drawn, mixed
 from candleflow.llm.near_duplicates import near_duplicates, one_of_each
-from candleflow.llm.pii import personal_data
+from candleflow.llm.pii import personal_data, trusted_labels
 from candleflow.llm.quality import keep_good, quality_report
 from candleflow.llm.scoring import lm_scores
 from candleflow.llm.tokens import Pieces, count_tokens, read_pieces
@@ -299,3 +299,12 @@ def test_personal_data_rules_and_unseen_identifiers(spark):
         ("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "1.2.3.4"), ("ip", "5.6.7.8"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999"),
     ]
     assert all(not rows[i].rules for i in [*range(len(ODD)), *range(many + 1, len(texts))])
+
+
+def test_labels_are_not_evidence_for_themselves(spark):
+    # All values are made up for the test.
+    rows = [("from", f"user{i}@example.com", True) for i in range(3)] + [("from", f"2020-01-{i:02}", False) for i in range(10, 21)]
+    rows += [("contact", f"user{i}@example.com", True) for i in range(6)] + [("contact", f"QX-{i}", False) for i in range(4)]
+    rows += [("member", f"user{i}@example.com", True) for i in range(3)] + [("member", f"QX-{i}", False) for i in range(4)]
+    labelled = spark.createDataFrame(rows, "label string, value string, known boolean")
+    assert {r.label for r in trusted_labels(labelled).collect()} == {"contact", "member"}
