@@ -8,6 +8,8 @@ shuffle carries a few dozen bytes per message instead of the raw payload.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +56,19 @@ def canonical_ticks(
     price_aliases=DEFAULTS.price_aliases,
     volume_aliases=DEFAULTS.volume_aliases,
     symbol_sources=DEFAULTS.symbol_sources,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One canonical tick per message: partition, offset, event_ts, close, volume, symbol.
 
     ``fallback`` is the event time used when the payload has none that
     resolves; ``None`` leaves those ticks with a null event time. Nothing is
-    filtered: undecodable messages become ticks with null measures.
+    filtered: undecodable messages become ticks with null measures. ``keep``
+    names message columns, such as the broker timestamp, that stay beside these.
     """
     decoded = with_payload(messages).select(
         "partition",
         "offset",
+        *keep,
         P.resolve_event_time("payload", fallback).alias("event_ts"),
         P.resolve_price("payload", price_aliases).alias("close"),
         P.resolve_volume("payload", volume_aliases).alias("volume"),

@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.config import BAR_COLUMNS, DEFAULTS, run_folder, use_utc
+from candleflow.operators import bands
 from candleflow.operators import bars as B
+from candleflow.operators import candles as C
 from candleflow.operators import decode as D
 from candleflow.operators import feed as FD
 from candleflow.operators import log as LG
 from candleflow.operators import serving as S
 from candleflow.operators import store as ST
 from candleflow.operators.forecast import train_and_score
+from candleflow.operators.redelivery import redelivered_files as find_redelivered
 from candleflow.plans import bar_jobs as J
 from candleflow.plans.delivery import Sinks, bar_points, deliver, export_points
 from candleflow.plans.ingest import ingest_feed
@@ -31,6 +34,7 @@ from candleflow.sources import topic_log
 from candleflow.sources.document_store import DocumentStore
 from candleflow.streaming import jobs as SJ
 from candleflow.streaming.bars import RunReport
+from candleflow.streaming.board import PriceBoard, stream_prices_to_board
 
 PANEL_STEP = "1 hour"
 # Tasks that write one date of a table partitioned by date.
@@ -106,6 +110,25 @@ def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     return B.aggregate_bars(_ticks(spark, folder), "1 day")
 
 
+def hourly_candles(spark: SparkSession, folder: str) -> DataFrame:
+    return C.candles(C.priced_ticks(T.message_log(use_utc(spark), folder)), "1 hour")
+
+
+def return_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of hourly returns for every pair of symbols; the returns are written
+    once, since every symbol meets all others there."""
+    path = f"{run_folder(spark, 'return_correlation')}/returns"
+    C.price_returns(hourly_candles(spark, folder)).write.parquet(path)
+    return C.return_correlation(spark.read.parquet(path))
+
+
+def day_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """Every symbol's last 24 hours, up to the newest message."""
+    log = T.message_log(use_utc(spark), folder)
+    newest = log.agg(F.max(F.unix_micros("timestamp"))).scalar()
+    return C.ticker(C.priced_ticks(log), F.timestamp_micros(newest))
+
+
 def symbol_activity(spark: SparkSession, folder: str) -> DataFrame:
     return B.symbol_activity(_ticks(spark, folder))
 
@@ -274,6 +297,10 @@ def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return find_redelivered(T.feed_lines(spark, folder))
+
+
 def target_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
     return train_and_score(T.feed_lines(spark, folder))
 
@@ -331,6 +358,10 @@ def top_symbols_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     return S.top_symbols_by_volume(T.bar_docs(use_utc(spark), folder), DEFAULTS.top_k)
 
 
+def price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return bands.price_bands(ST.store_bars(T.bar_docs(use_utc(spark), folder)))
+
+
 def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return ST.bar_gaps(T.bar_docs(use_utc(spark), folder))
 
@@ -433,6 +464,15 @@ def stream_minute_bars(spark: SparkSession, folder: str, starting: str = "earlie
     return spark.read.parquet(f"{root}/emitted/batch=*").select(*BAR_COLUMNS)
 
 
+def stream_last_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest price of every symbol once the log is drained."""
+    use_utc(spark)
+    root = run_folder(spark, "stream_last_prices")
+    board = PriceBoard(spark, f"{root}/board")
+    stream_prices_to_board(T.stream_table(spark, folder, T.MESSAGE_LOG), board, f"{root}/checkpoint")
+    return board.read().select("symbol", "price", "event_ts", "partition", "offset")
+
+
 def stream_canonical_ticks(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "stream_canonical_ticks")
