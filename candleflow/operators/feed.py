@@ -35,10 +35,10 @@ def line_classes(lines: DataFrame) -> DataFrame:
     ``kind`` is 'header' (line 0, unread), 'blank' (empty after stripping),
     'wide' (10 fields), 'narrow' (7), 'bad_arity' (any other count) or
     'bad_number' (a non-empty numeric field that is not a number). ``line`` is
-    the stripped text and ``parts`` its stripped fields.
+    the stripped text and ``parts`` its stripped fields; other columns stay.
     """
     stripped = F.regexp_replace("line", r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    scanned = with_computed_once(lines.select("file_name", "line_no", stripped.alias("line")), "parts", L.fields("line"))
+    scanned = with_computed_once(lines.withColumn("line", stripped), "parts", L.fields("line"))
     n = F.size("parts")
     wide_pos = [L.WIDE_FIELDS.index(f) for f in L.WIDE_NUMBERS]
     narrow_pos = [L.NARROW_FIELDS.index(f) for f in L.NARROW_NUMBERS]
@@ -183,12 +183,11 @@ def encode_messages(lines: DataFrame, clock=None) -> DataFrame:
 
 def classified_messages(lines: DataFrame, clock=None) -> DataFrame:
     """One pass over the lines: file_name, line_no, line (stripped), kind, and
-    the JSON message text for accepted lines (null for rejected ones)."""
+    the JSON message text for accepted lines (null for rejected ones). ``clock``
+    may be a column of ``lines``."""
     classified = classify_lines(lines)
     accepted = F.col("kind").isin("wide", "narrow")
-    stamped = classified.select("file_name", "line_no", "line", "kind", *_tick_columns()).withColumn(
-        "timestamp", ingest_clock(clock)
-    )
+    stamped = classified.select("file_name", "line_no", "line", "kind", ingest_clock(clock).alias("timestamp"), *_tick_columns())
     return stamped.select(
         "file_name", "line_no", "line", "kind", F.when(accepted, tick_json(stamped)).alias("value")
     )

@@ -9,13 +9,14 @@ panels cover the whole store with hourly buckets.
 
 from __future__ import annotations
 
+import json
 import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleflow.config import BAR_COLUMNS, DEFAULTS, run_folder, use_utc
+from candleflow.config import BAR_COLUMNS, DEFAULTS, DOC_COLUMNS, run_folder, use_utc
 from candleflow.operators import bands
 from candleflow.operators import bars as B
 from candleflow.operators import candles as C
@@ -37,8 +38,6 @@ from candleflow.streaming.bars import RunReport
 from candleflow.streaming.board import PriceBoard, stream_prices_to_board
 
 PANEL_STEP = "1 hour"
-# Tasks that write one date of a table partitioned by date.
-FILES_PER_DATE = 64
 BAR_SCHEMA = (
     "window_start timestamp, window_end timestamp, symbol string, avg_price double, max_price double, "
     "min_price double, sum_volume double, count_trades bigint"
@@ -76,9 +75,8 @@ def canonical_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical ticks (processing-time fallback), written partitioned by event date and read back."""
     out = run_folder(spark, "canonical_ticks")
     ticks = _ticks(spark, folder, fallback=F.current_timestamp())
-    # One task per date would be skewed and every task for every date would write many small files.
-    slot = F.pmod(F.xxhash64("partition", "offset"), F.lit(FILES_PER_DATE))
-    dated = ticks.withColumn("event_date", F.to_date("event_ts")).repartition("event_date", slot)
+    # Rebalancing gives a small date one writer and splits a large one by its bytes.
+    dated = ticks.withColumn("event_date", F.to_date("event_ts")).hint("rebalance", "event_date")
     dated.write.partitionBy("event_date").parquet(out)
     return spark.read.parquet(out).drop("event_date")
 
@@ -392,6 +390,25 @@ def upsert_bar_writes(spark: SparkSession, folder: str) -> DataFrame:
     return store.read()
 
 
+def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the writes of every streaming run into a store seeded from bar_docs, and compact it.
+
+    A report table beside the store tells versions and documents per day, before and after.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "store_compaction")
+    store = DocumentStore(spark, f"{root}/store")
+    store.seed(T.bar_docs(spark, folder))
+    writes = T.bar_writes(spark, folder)
+    for run in sorted(r.run_id for r in writes.select("run_id").distinct().collect()):
+        store.upsert(writes.where(F.col("run_id") == run))
+    store.versions_by_day().write.parquet(f"{root}/report/stage=before")
+    store.compact()
+    store.versions_by_day().write.parquet(f"{root}/report/stage=after")
+    store.remove_superseded()
+    return store.read().select(F.to_date(F.substring("window_start", 1, 10)).alias("day"), *DOC_COLUMNS)
+
+
 def timeseries_sink(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "timeseries_sink")
@@ -464,6 +481,24 @@ def stream_minute_bars(spark: SparkSession, folder: str, starting: str = "earlie
     return spark.read.parquet(f"{root}/emitted/batch=*").select(*BAR_COLUMNS)
 
 
+def stream_bars_from_offsets(spark: SparkSession, folder: str, starting: str | None = None) -> DataFrame:
+    """One-minute bars of what the bar job's consumer group has not read yet, or from another starting position.
+
+    Partitions whose committed position was out of range are written to a report table next to the bars.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "stream_bars_from_offsets")
+    log = T.message_log(spark, folder)
+    if starting is None:
+        positions = LG.group_positions(log, T.offset_commits(spark, folder), DEFAULTS.consumer_group)
+        positions.write.parquet(f"{root}/positions")
+        # One row per topic partition.
+        starting = json.dumps({"log": {r.partition: r.position for r in spark.read.parquet(f"{root}/positions").collect()}})
+    messages = T.stream_table(spark, folder, T.MESSAGE_LOG)
+    SJ.stream_bars_from(spark, messages, log, f"{root}/bars", f"{root}/checkpoint", starting)
+    return spark.read.schema(BAR_SCHEMA).parquet(f"{root}/bars").select(*BAR_COLUMNS)
+
+
 def stream_last_prices(spark: SparkSession, folder: str) -> DataFrame:
     """The latest price of every symbol once the log is drained."""
     use_utc(spark)

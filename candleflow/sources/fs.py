@@ -38,3 +38,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all that it holds."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

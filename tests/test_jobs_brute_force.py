@@ -175,3 +175,17 @@ def test_reconcile_summary_counts_statuses(spark, data_root):
         expected.setdefault(day, {s: 0 for s in J.STATUSES})[r.status] += 1
     got = {r.day: {s: r[s] for s in J.STATUSES} for r in catalog.reconcile_summary(spark, folder).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compacted_store_equals_one_merge(spark, data_root, folder):
+    folder = f"{data_root}/{folder}"
+    merged = {(r.symbol, r.window_start): tuple(r)[3:] for r in catalog.upsert_bar_writes(spark, folder).collect()}
+    rows = catalog.store_compaction(spark, folder).collect()
+    assert {(r.symbol, r.window_start): tuple(r)[4:] for r in rows} == merged and len(rows) == len(merged)
+    exported = {}
+    for r in bar_docs(spark, folder).collect():
+        exported[r.symbol, r.window_start] = max(exported.get((r.symbol, r.window_start), ""), r.doc_id)
+    ids = {(r.symbol, r.window_start): r.doc_id for r in rows}
+    assert all(ids[k] == v for k, v in exported.items()) and len(set(ids.values())) == len(ids)
+    assert all(str(r.day) == r.window_start[:10] for r in rows)

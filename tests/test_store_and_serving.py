@@ -4,6 +4,8 @@ import datetime as dt
 from candleflow.functions.lineproto import point_line
 from candleflow.operators import serving as S
 from candleflow.operators import store as ST
+from pyspark.sql import functions as F
+
 from candleflow.sources.document_store import DocumentStore
 
 DOC_SCHEMA = (
@@ -164,10 +166,37 @@ def test_compaction_bounds_reads(spark, scratch):
     for i in range(3):
         store.upsert(spark.createDataFrame([_write(0, i, "A", i * 1440, i + 1, written=i)], WRITE_SCHEMA))
     before = {r.window_start: r.count_trades for r in store.read().collect()}
-    assert len(store._day_paths()) == 3
+    assert store.live_versions() == [0, 1, 2, 3]
     store.compact()
+    assert store.live_versions() == [4]
     assert {r.window_start: r.count_trades for r in store.read().collect()} == before
     store.upsert(spark.createDataFrame([_write(0, 9, "B", 0, 7, written=9)], WRITE_SCHEMA))
     after = {(r.symbol, r.window_start): r.count_trades for r in store.read().collect()}
     assert after[("B", "2024-01-01T00:00:00")] == 7 and len(after) == 4
-    assert all("v=000004" in p or "v=000005" in p for p in store._day_paths())
+    assert store.live_versions() == [4, 5]
+
+
+def test_an_upsert_writes_only_its_own_bars(spark, scratch):
+    store = DocumentStore(spark, f"{scratch}/store")
+    store.seed(ST.bar_documents(spark.createDataFrame([_write(0, 0, "A", m, 1, written=0) for m in range(50)], WRITE_SCHEMA)).withColumn("doc_id", F.lit("0")))
+    store.upsert(spark.createDataFrame([_write(0, 1, "A", 7, 5, written=1)], WRITE_SCHEMA))
+    assert spark.read.parquet(f"{scratch}/store/v=000001").count() == 1
+    assert store.read().count() == 50
+
+
+def test_compaction_leaves_readers_alone_and_removes_what_it_replaces(spark, scratch):
+    store = DocumentStore(spark, f"{scratch}/store")
+    for i in range(3):
+        store.upsert(spark.createDataFrame([_write(0, i, s, 0, i + 1, written=i) for s in ("A", None, "")], WRITE_SCHEMA))
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    reader = store.read()
+    before = rows(reader)
+    assert [tuple(r) for r in store.versions_by_day().collect()] == [("2024-01-01", 3, 3)]
+    store.compact()
+    assert rows(reader) == rows(store.read()) == before
+    store.compact()
+    assert store.remove_superseded() == [0, 1, 2] and store.live_versions() == [3] and rows(store.read()) == before
+    assert [tuple(r) for r in store.versions_by_day().collect()] == [("2024-01-01", 1, 3)]
+    store.upsert(spark.createDataFrame([_write(0, 0, "A", 0, 99, written=0)], WRITE_SCHEMA))  # older than what is stored
+    assert rows(store.read()) == before
+    assert DocumentStore(spark, f"{scratch}/store").remove_superseded() == []
