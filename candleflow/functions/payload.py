@@ -21,6 +21,15 @@ PAYLOAD_TYPE = "map<string,string>"
 # JSON tokens for non-finite numbers that the parser accepts unquoted.
 NON_FINITE_TOKENS = ("NaN", "Infinity", "-Infinity", "+Infinity")
 
+# A noncharacter, which Unicode keeps for such internal use, so messages don't hold it.
+MARK = "\ufdd0"
+
+# What lies before a number in JSON text, and the number.
+NUMBER_IN_JSON = (
+    r'\G((?:[^"0-9-]++|-(?![0-9])|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[ \t\r\n,\]}])"
+)
+
 # A decimal or exponent number, optionally signed, with surrounding white space.
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -46,16 +55,36 @@ def raw_payload(text) -> Column:
     Values keep their JSON text (strings unquoted, nested values compact).
     Repeated keys stay in the map; lookups with ``payload[key]`` return the
     first occurrence. The parser ignores text after a complete value, so the
-    text is parsed as the only element of an array: whatever follows the object
-    then breaks the array or adds to it.
+    text is parsed as the first of two elements of an array, the second being a
+    mark: whatever follows the object then breaks the array, ends it before the
+    mark or adds to it.
     """
     text = _col(text)
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{PAYLOAD_TYPE}>")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{MARK}":0}}]')), f"array<{PAYLOAD_TYPE}>")
     # Bound to a variable, so that the text is parsed once.
-    only = F.get(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, found[0])), F.lit(0))
+    whole = lambda found: (F.size(found) == 2) & found[1][MARK].isNotNull()
+    only = F.get(F.transform(F.array(listed), lambda found: F.when(whole(found), found[0])), F.lit(0))
     return F.when(text.rlike(r"\}[ \t\r\n]*$"), only)
 
 
+def numbers_as_text(text) -> Column:
+    """JSON text with each number in quotes, behind a mark.
+
+    The parser turns numbers into doubles and writes those again, so ``1.50``
+    would become ``1.5``. Every match begins where the last one ended, and steps
+    over strings whole, so digits within strings stay as they are.
+    """
+    return F.regexp_replace(_col(text), NUMBER_IN_JSON, f'$1"{MARK}$2"')
+
+
+def exact_payload(text) -> Column:
+    """``clean_payload`` of a text, with all numbers as written."""
+    quoted = raw_payload(numbers_as_text(text))
+    # Numbers within nested values are still in quotes there.
+    unmarked = lambda v: F.regexp_replace(F.regexp_replace(v, f'"{MARK}([^"]*)"', "$1"), f"^{MARK}", "")
+    return clean_payload(F.transform_values(quoted, lambda k, v: unmarked(v)))
+
+
 def clean_payload(raw) -> Column:
     """The decoded map as delivered: one entry per key, first occurrence wins,
     and bare non-finite number tokens shown as written (``NaN``, not ``"NaN"``)."""

@@ -41,7 +41,8 @@ def decode_envelope(messages: DataFrame, dedup: bool = True) -> DataFrame:
     """partition, offset, data MAP<STRING,STRING>, k STRING; bad values give null data."""
     if dedup:
         messages = unique_messages(messages.select("partition", "offset", "key", "value"))
-    return with_payload(messages).select("partition", "offset", P.clean_payload("payload").alias("data"), "k")
+    decoded = with_computed_once(messages, "data", P.exact_payload(P.utf8_text("value")))
+    return decoded.select("partition", "offset", "data", P.utf8_text("key").alias("k"))
 
 
 def processing_time() -> Column:

@@ -50,12 +50,12 @@ def test_envelope_and_failures(spark, data_root, folder):
         if obj is None:
             assert got.data is None, mid
             continue
-        # Numbers keep their written text; compare them by value, everything else exactly.
+        written = json.loads(v.decode("utf-8", errors="replace"), parse_float=str, parse_int=str, object_pairs_hook=brute._first_pairs)
         assert set(got.data) == set(obj), mid
         for key, val in obj.items():
             text = got.data[key]
             if isinstance(val, (int, float)) and not isinstance(val, bool) and math.isfinite(val):
-                assert float(text) == float(val), (mid, key, text, val)
+                assert text == written[key], (mid, key, text, val)
             elif isinstance(val, (dict, list)):
                 assert json.loads(text) == val, (mid, key)
             else:
