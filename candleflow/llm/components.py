@@ -3,8 +3,9 @@
 Every node repeatedly passes the least node that it knows on to its greater
 neighbours (large star) and then to its smaller ones (small star), until the
 edges form one star per component. Both steps are a minimum per node, which
-Spark combines before the shuffle, and a join back to the edges, whose skewed
-partitions adaptive execution splits. No list of neighbours is ever built, and
+Spark combines before the shuffle, and a join back to the edges. The minima are
+written first: adaptive execution splits the partition of a node with very many
+neighbours only if both sides of the join are plain tables. No list of neighbours is ever built, and
 only the number of changed edges comes to the driver.
 """
 
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 from candleflow.llm.storage import stored
 
 
-def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
+def _star(edges: DataFrame, both_ways: bool, name: str) -> DataFrame:
     """Edges (a, b) with a > b, re-hung on the least neighbour of each node."""
     if both_ways:
         near = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         near = edges
     least = near.groupBy("a").agg(F.min("b").alias("low"))
-    least = least.select("a", F.least("a", "low").alias("low"))
+    least = stored(least.select("a", F.least("a", "low").alias("low")), f"{name}-least")
     hung = near.join(least, "a").where(F.col("b") > F.col("a") if both_ways else F.lit(True))
     links = hung.select(F.col("b").alias("a"), F.col("low").alias("b"))
     if not both_ways:
@@ -39,7 +40,7 @@ def components(edges: DataFrame, name: str) -> DataFrame:
     ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = stored(ordered.where(F.col("a") > F.col("b")).distinct(), name)
     while True:
-        after = stored(_star(_star(edges, True), False), name)
+        after = stored(_star(_star(edges, True, name), False, name), name)
         # A star forest has one edge per node and no node that is both a child and a root.
         changed = after.exceptAll(edges).limit(1).count() or edges.exceptAll(after).limit(1).count()
         edges = after

@@ -14,8 +14,9 @@ half of a line as it was, so only lines that share half of their words with
 another line emit variants, and only for deletions in the other half.
 
 Everything is DataFrame functions. Matches go through the earliest line of each
-key, a minimum that Spark combines before the shuffle, so a line that a third
-of all documents hold costs one row per task and never a list or a pair table.
+key, a minimum that Spark combines before the shuffle, never through a list or a
+pair table. Keys that a large share of all lines hold are joined by broadcast, so
+they don't meet in one task.
 
 Defined results: null and empty texts have no lines and stay as they are; blank
 lines are never compared and stay; rows equal in id and text are one document
@@ -27,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleflow.llm.skew import join_by_key
 from candleflow.llm.storage import stored
 from candleflow.llm.text import lines, words
 
@@ -93,7 +95,7 @@ def _near(candidates: DataFrame) -> DataFrame:
     head = F.struct("at", "a", "b")
     # Exchanged words meet at the same place; an inserted word meets the undeleted line.
     heads = v.groupBy("size", "key", "place").agg(F.min(head).alias("head"), F.max(head).alias("last")).where(F.col("head") < F.col("last"))
-    same = v.join(heads.drop("last"), ["size", "key", "place"]).where(F.col("place") >= 0).select("a", "b", "at", "head")
+    same = join_by_key(v.where("place >= 0"), heads.drop("last"), ["size", "key", "place"], "key").select("a", "b", "at", "head")
     undeleted = v.where("place = -1").select("size", "key", head.alias("head"))
     longer = v.where("place >= 0").join(undeleted, ["size", "key"])
     longer = longer.select(F.explode(F.array(F.struct("a", "b", "at", "head"), F.struct("head.a", "head.b", "head.at", head.alias("head")))).alias("p")).select("p.*")
@@ -121,7 +123,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     side = lambda name: seen.select(F.explode(f"half.{name}").alias("half"), "a", F.lit(name == "first").alias("left"))
     halves = side("first").unionAll(side("last"))
     shared = halves.groupBy("half").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high").select("half")
-    sharing = halves.join(shared, "half", "left_semi").groupBy("a").agg(F.max("left").alias("left"), F.max(~F.col("left")).alias("right"))
+    sharing = join_by_key(halves, shared, ["half"], "half", "left_semi").groupBy("a").agg(F.max("left").alias("left"), F.max(~F.col("left")).alias("right"))
 
     at = F.struct("doc_id", "text_key", "no")
     firsts = seen.groupBy("a", "b").agg(F.min(at).alias("at"), F.max(at).alias("last"))
@@ -133,7 +135,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     near = _near(candidates).withColumn("near", F.lit(True))
     known = firsts.join(near, ["a", "b"], "left").where((F.col("at") < F.col("last")) | F.col("near"))
-    drop = seen.select("a", "b", at.alias("own")).join(known, ["a", "b"]).where(F.col("near").isNotNull() | (F.col("own") > F.col("at")))
+    drop = join_by_key(seen.select("a", "b", at.alias("own")), known, ["a", "b"], "a").where(F.col("near").isNotNull() | (F.col("own") > F.col("at")))
     return drop.groupBy("own.doc_id", "own.text_key").agg(F.collect_set("own.no").alias("dropped"))
 
 

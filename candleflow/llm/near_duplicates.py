@@ -174,12 +174,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     classes = rows.groupBy("node").agg(F.count("*").alias("size"), one.alias("one")).select("node", "size", "one.*")
     classes = stored(classes, "near-duplicate-classes")
     below = classes.select("node", F.explode("nodes").alias("trie"))
-    heads = below.groupBy("trie").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
+    heads = stored(below.groupBy("trie").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1"), "near-duplicate-heads")
     candidates = components(below.join(heads, "trie").select(F.col("node").alias("a"), F.col("head").alias("b")), "near-duplicate-candidates")
 
     members = candidates.unionAll(candidates.select(F.col("root").alias("node"), "root").distinct())
     members = classes.drop("nodes").join(members, "node")
-    totals = members.groupBy("root").agg(F.count("*").alias("n"), F.sum("chars").alias("total"))
+    totals = stored(members.groupBy("root").agg(F.count("*").alias("n"), F.sum("chars").alias("total")), "near-duplicate-sizes")
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCS, F.col("total") / BLOCK_CHARS, F.lit(1)))
     members = members.join(totals, "root").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     texts = docs.select(docs["doc_id"].alias("of"), F.md5(text).alias("text_key"), text.alias("text"))
@@ -195,7 +195,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     classes = classes.select("node", "size", F.col("doc_id").alias("one_id")).join(groups, "node", "left").join(links, "node", "left")
     classes = classes.select("node", F.coalesce("root", "node").alias("group"), "one_id", (F.col("size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     names = classes.groupBy("group").agg(F.min("one_id").alias("class_id"))
-    classes = classes.drop("one_id").join(names, "group")
+    # Plain tables on both sides let Spark split a class that holds a large share of all documents.
+    classes = stored(classes.drop("one_id").join(names, "group"), "near-duplicate-names")
     return rows.select("doc_id", "text_key", "node").join(classes, "node").select(
         "doc_id", "class_id", "n_links", "text_key", F.hex("group").alias("group_key")
     )
