@@ -8,6 +8,11 @@ those of the benchmark. A document leaks an item when at least 80% of the
 item's windows occur in it with consistent slots: one item value must stand for
 one document value throughout.
 
+A copy in other letter case has other names, or none. So names are also looked up
+as plain words in lower case, and an item may be found either way. Windows of
+placeholders alone fit any run of numbers and are left out; an item that has no
+others is looked up by its numbers and names as they are.
+
 The benchmark side of the join is broadcast in blocks of bounded size; a larger
 benchmark takes more blocks, never a larger broadcast. The corpus is read once,
 in Arrow batches, without a shuffle.
@@ -69,11 +74,21 @@ _SLOTS = (_NUM, _UNIT, _NAME, _MEASURE)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _value(word: bytes) -> bytes:
+    return word.strip(_EDGES)
+
+
+def _plain(word: bytes) -> bytes:
+    """The word without outer punctuation and letter case."""
+    bare = _value(word)
+    return bare.lower() if bare.isascii() else bare.decode().casefold().encode()
+
+
 def canonical(word: bytes) -> int | bytes:
     """The number of a placeholder, or the word in lower case without outer punctuation."""
-    bare = word.strip(_EDGES)
+    bare = _value(word)
     first = bare[:1]
-    low = bare.lower()
+    low = _plain(word)
     if low in _NUMBER_WORDS:
         return _NUM
     head, joined, tail = low.partition(b"-")
@@ -115,58 +130,104 @@ def _hashes(ids: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _count(marks: np.ndarray, size: int) -> np.ndarray:
+    """How many of the ``size`` words from each start on are marked; starts without so many words are left out."""
+    sums = np.concatenate([[0], np.cumsum(marks)])
+    return sums[size:] - sums[:-size]
+
+
+def _as_words(ids: np.ndarray, ws: list[bytes], forms: _Forms) -> np.ndarray:
+    """The ids with names as plain words."""
+    out = ids.copy()
+    for at in np.flatnonzero(ids == _NAME):
+        out[at] = forms[_plain(ws[at])]
+    return out
+
+
 class Block:
-    """Template windows of some benchmark items, ready to be looked up."""
+    """Template windows of some benchmark items, ready to be looked up.
+
+    Every item is entered once with placeholders for its names and, if it has
+    names, once more with the names as words.
+    """
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, w) for i, t in items if (w := t.encode().split())]
+        split = [(i, w) for i, t in items if (w := t.encode().split())]
         self.vocabulary: dict[bytes, int] = {}
-        for _, ws in self.items:
+        forms = _Forms(self.vocabulary)
+        for _, ws in split:
             for w in ws:
-                if isinstance(form := canonical(w), bytes):
-                    self.vocabulary.setdefault(form, len(self.vocabulary) + _FIRST)
-        forms, found = _Forms(self.vocabulary), []
-        self.distinct: list[int] = []
-        for k, (_, ws) in enumerate(self.items):
-            size = min(WINDOW, len(ws))
-            h = _hashes(np.array([forms[w] for w in ws]), np.arange(len(ws) - size + 1), size)
-            found += [(int(x), k, at) for at, x in enumerate(h)]
-            self.distinct.append(len(np.unique(h)))
+                form = canonical(w)
+                for known in (_plain(w), _value(w)) if isinstance(form, int) else (form,):
+                    self.vocabulary.setdefault(known, len(self.vocabulary) + _FIRST)
+        self.items: list[tuple[int, list[bytes], np.ndarray]] = []  # number in the benchmark, words and their ids
+        found, self.distinct, self.ids = [], [], [i for i, _ in split]
+        for n, (_, ws) in enumerate(split):
+            named = np.array([forms[w] for w in ws])
+            for ids in [named, _as_words(named, ws, forms)] if (named == _NAME).any() else [named]:
+                size = min(WINDOW, len(ws))
+                starts = np.flatnonzero(_count(ids > _MEASURE, size))
+                if not len(starts):
+                    ids, starts = self._as_values(ids, ws), np.arange(len(ws) - size + 1)
+                h, first = np.unique(_hashes(ids, starts, size), return_index=True)
+                found += [(int(x), len(self.items), int(starts[at])) for x, at in zip(h, first)]
+                self.items.append((n, ws, ids))
+                self.distinct.append(len(h))
         found.sort()
         # Sorted by hash, so that a window finds its items by binary search.
         self.hash = np.array([x for x, _, _ in found], dtype=np.uint64)
         self.item = np.array([k for _, k, _ in found], dtype=np.int64)
         self.at = np.array([a for _, _, a in found], dtype=np.int64)
-        self.sizes = sorted({min(WINDOW, len(ws)) for _, ws in self.items})
+        self.sizes = sorted({min(WINDOW, len(ws)) for _, ws, _ in self.items})
+
+    def _as_values(self, ids: np.ndarray, ws: list[bytes], where: np.ndarray | None = None) -> np.ndarray:
+        """The ids with placeholders replaced by what they stand for."""
+        out = ids.copy()
+        for at in np.flatnonzero((ids > _OTHER) & (ids < _FIRST) & (True if where is None else where)):
+            out[at] = self.vocabulary.get(_value(ws[at]), _OTHER)
+        return out
 
     def leaks(self, texts: list[bytes], forms: _Forms) -> list[list[dict]]:
         """The leaked items of each text; the words of all texts are looked up in one go."""
         split = [t.split() for t in texts]
         ends = np.cumsum([len(ws) for ws in split])
-        ids = np.fromiter(map(forms.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=int(ends[-1]))
-        outside = np.concatenate([[0], np.cumsum(ids == _OTHER)])
+        flat = list(chain.from_iterable(split))
+        ids = np.fromiter(map(forms.__getitem__, flat), dtype=np.int64, count=len(flat))
+        words = _as_words(ids, flat, forms)
+        slots = (ids > _OTHER) & (ids < _FIRST)
         hits: dict[int, dict[int, list[tuple[int, int, int]]]] = defaultdict(lambda: defaultdict(list))
         for size in self.sizes:
-            starts = np.flatnonzero(outside[size:] == outside[:-size])
-            of = np.searchsorted(ends, starts, "right")
-            inside = starts + size <= ends[np.minimum(of, len(ends) - 1)]
-            starts, of = starts[inside], of[inside]
-            spans = _hashes(ids, starts, size)
-            lo, hi = np.searchsorted(self.hash, spans, "left"), np.searchsorted(self.hash, spans, "right")
-            for n in np.flatnonzero(hi > lo):
-                first = ends[of[n]] - len(split[of[n]])
-                for row in range(lo[n], hi[n]):
-                    hits[int(of[n])][int(self.item[row])].append((int(self.hash[row]), int(self.at[row]), int(starts[n] - first)))
-        return [
-            [leak for k, found in sorted(hits[d].items()) if (leak := self._checked(k, found, ws, forms))] if d in hits else []
-            for d, ws in enumerate(split)
-        ]
-
-    def _checked(self, k: int, found: list[tuple[int, int, int]], ws: list[bytes], forms: _Forms) -> dict | None:
+            bare = _count(slots, size) == size
+            alone = np.convolve(bare, np.ones(size, dtype=np.int64)) > 0 if bare.any() else np.zeros(len(ids), dtype=bool)
+            values = self._as_values(ids, flat, alone) if bare.any() else ids
+            # Windows without names are the same in both forms and are looked up once.
+            for view, wanted in ((ids, ~bare), (words, _count(ids != words, size) > 0), (values, bare)):
+                starts = np.flatnonzero(wanted & (_count(view == _OTHER, size) == 0))
+                of = np.searchsorted(ends, starts, "right")
+                inside = starts + size <= ends[np.minimum(of, len(ends) - 1)]
+                starts, of = starts[inside], of[inside]
+                spans = _hashes(view, starts, size)
+                lo, hi = np.searchsorted(self.hash, spans, "left"), np.searchsorted(self.hash, spans, "right")
+                for n in np.flatnonzero(hi > lo):
+                    first = ends[of[n]] - len(split[of[n]])
+                    for row in range(lo[n], hi[n]):
+                        hits[int(of[n])][int(self.item[row])].append((int(self.hash[row]), int(self.at[row]), int(starts[n] - first)))
+        return [self._leaks_of(hits[d], ws) if d in hits else [] for d, ws in enumerate(split)]
+
+    def _leaks_of(self, hits: dict[int, list[tuple[int, int, int]]], ws: list[bytes]) -> list[dict]:
+        """Each leaked item once, in the form that covers more of it."""
+        best: dict[int, dict] = {}
+        for k, found in sorted(hits.items()):
+            leak, n = self._checked(k, found, ws), self.items[k][0]
+            if leak and (n not in best or leak["coverage"] > best[n]["coverage"]):
+                best[n] = leak
+        return list(best.values())
+
+    def _checked(self, k: int, found: list[tuple[int, int, int]], ws: list[bytes]) -> dict | None:
         """Coverage of item ``k`` by windows whose slots agree with the most common exchange of values."""
         if len({h for h, _, _ in found}) < LEAST_COVERAGE * self.distinct[k]:
             return None
-        item_id, own = self.items[k]
+        n, own, kind = self.items[k]
         size = min(WINDOW, len(own))
         # The passage is where most windows keep their distance; windows elsewhere are chance.
         shifts = Counter(there - at for _, at, there in found)
@@ -174,19 +235,17 @@ class Block:
         near = [x for x in found if abs(x[2] - x[1] - main) <= len(own) // 4]
         slots: dict[tuple[int, bytes], Counter] = defaultdict(Counter)
         pairs = {(at + j, there + j) for _, at, there in near for j in range(size)}
-        kind = {p: forms[own[p[0]]] for p in pairs}
-        value = lambda w: w.strip(_EDGES)
-        for p in pairs:
-            if kind[p] in _SLOTS:
-                slots[kind[p], value(own[p[0]])][value(ws[p[1]])] += 1
+        for at, there in pairs:
+            if kind[at] in _SLOTS:
+                slots[kind[at], _value(own[at])][_value(ws[there])] += 1
         usual = {s: max(c, key=lambda v: (c[v], v)) for s, c in slots.items()}
-        agrees = {p: kind[p] not in _SLOTS or usual[kind[p], value(own[p[0]])] == value(ws[p[1]]) for p in pairs}
+        agrees = {(at, there): kind[at] not in _SLOTS or usual[kind[at], _value(own[at])] == _value(ws[there]) for at, there in pairs}
         good = [(h, at, there) for h, at, there in near if all(agrees[at + j, there + j] for j in range(size))]
         coverage = len({h for h, _, _ in good}) / self.distinct[k]
         if coverage < LEAST_COVERAGE:
             return None
         return {
-            "item_id": item_id,
+            "item_id": self.ids[n],
             "coverage": coverage,
             "first_word": min(there for _, _, there in good),
             "last_word": max(there for _, _, there in good) + size - 1,

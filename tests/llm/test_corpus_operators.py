@@ -162,6 +162,25 @@ def test_leaks_survive_exchanged_number_words_and_measures(spark):
     assert found == {(0, 0, False), (1, 0, False), (2, 1, False), (3, 1, False), (4, 2, False)}
 
 
+def test_leaks_are_found_in_any_letter_case_and_nowhere_else(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abdeéioßtrsnlmü") for _ in range(rng.randrange(2, 9)))
+    odd = lambda: rng.choice([word().capitalize(), str(rng.randrange(100)), "km"])
+    items = [" ".join(odd() if rng.random() < 0.15 else word() for _ in range(rng.randrange(12, 60))) for _ in range(40)]
+    items += ["3 5 8 13 21 34 55", "Anna Bob Carl Dora Emil Fritz"]
+    forms = [str, str.lower, str.upper, str.title, lambda t: t.replace(" ", "\n  "), lambda t: f'"{t}."']
+    texts, want = [], set()
+    for i, item in enumerate(items):
+        for form in forms:
+            want.add((len(texts), i))
+            texts.append(f"{' '.join(word() for _ in range(30))} {form(item)} {' '.join(word() for _ in range(30))}")
+        w = item.split()
+        texts += [" ".join(w[: len(w) // 2]), " ".join(rng.sample(w, len(w))) if i < 40 else "1 2 3 4 5 6 7 8 9"]
+    texts.append(" ".join(str(rng.randrange(1000)) for _ in range(300_000)))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in leaked_items(docs(spark, texts), bench).collect()} == want
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     rng = random.Random(5)
     texts = ODD + [sentence(rng, rng.randrange(5, 60)) for _ in range(400)]
