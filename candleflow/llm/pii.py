@@ -1,13 +1,17 @@
 """Personal data: exact rules for common identifiers, and bootstrapped contexts for unseen ones.
 
 The rules find e-mail addresses, IP addresses, payment cards and phone numbers.
-These seed a search for identifiers of unknown form: the label before a value,
-such as ``member id:`` or ``contact=``, is a lexical pattern. Patterns and the
-values that they introduce form a graph. In each round a pattern scores the
-mean of its values, and a value that no rule knows scores as the best of its
-other patterns: what a pattern says of its values is no evidence for itself.
-Patterns that mostly introduce personal data, with enough different seeds, then
-mark every identifier-like value after them.
+These seed a search for identifiers of unknown form. What stands beside a value is a
+lexical pattern: a label before it, such as ``member id:`` or ``contact=``, or in
+prose the two words before or after it. Patterns and their values form a graph. In
+each round a pattern scores the mean of its values, and a value that no rule knows
+scores as the best of its other patterns: what a pattern says of its values is no
+evidence for itself. Patterns that mostly go with personal data, with enough
+different seeds, then mark every identifier-like value beside them.
+
+Words of prose mostly stand beside other words. So all their occurrences in the
+corpus are counted, and those without an identifier-like value count as values that
+score nothing; else ``in the`` would mark most numbers as personal data.
 
 Everything is built-in functions. The graph holds one row per distinct label
 and value, and all scores are sums and maxima that Spark combines before the
@@ -26,10 +30,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleflow.llm.storage import stored
-from candleflow.llm.text import bind
+from candleflow.llm.text import bind, words
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "found"
+BEFORE, AFTER = "<", ">"  # marks of labels that are words before or after a value
 ROUNDS = 3
 LEAST_SCORE = 0.5
 LEAST_SEEDS = 3
@@ -42,6 +47,14 @@ CARD = r"[0-9](?:[ -]?+[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 LABEL = r"(?<![\p{L}_-])((?:[\p{L}_-]{1,30}+ ){0,1}[\p{L}_-]{2,30}+) ?[:=#] ?[\"']?"
 VALUE = r"[A-Za-z0-9+(][A-Za-z0-9@._%+()/-]{4,62}[A-Za-z0-9]"
+# Seven digits and more in groups, such as phone and card numbers.
+_GROUPS = r"(?=(?:[ ()+-]{0,3}[0-9]){7})[+(]?[0-9][0-9()-]*+(?: [0-9(][0-9()-]*+)++"
+# A value with a digit or @ in prose, with up to two words before it (1) and two words after it (2).
+IN_PROSE = (
+    rf"(?<!\S)((?:\S{{1,40}}+\s++){{2}})?+[\"'(]?(?:{_GROUPS}|(?=\S{{0,63}}[0-9@]){VALUE})"
+    r"(?=[.,;:!?)\"']*+(\s++\S{1,40}+\s++\S{1,40}+(?!\S))?+(?!\S))"
+)
+BROADCAST_ROWS = 1_000_000
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -121,13 +134,55 @@ def _labelled(text: Column, spans: Column) -> Column:
     return F.when(text.rlike("[:=#] ?[\"']?[A-Za-z0-9+(]"), found).otherwise(none)
 
 
-def trusted_labels(labelled: DataFrame) -> DataFrame:
-    """Labels that mostly introduce personal data, from (label, value, known) rows."""
+def _in_prose(text: Column, spans: Column) -> Column:
+    """Values in prose, once with the words before them as label and once with those after them."""
+
+    def both(m: Column, left: Column, right: Column) -> Column:
+        value = F.regexp_replace(F.substr(m["value"], F.length(left) + 1), "^[\"'(]", "")
+        start = m["end"] - F.length(value)
+        known = F.exists(spans, lambda s: (s["start"] < m["end"]) & (s["end"] > start))
+        label = lambda mark, beside: F.when(beside != "", F.concat_ws(" ", F.lit(mark), words(F.lower(beside))))
+        row = lambda name: F.struct(name.alias("label"), value.alias("value"), start.alias("start"), m["end"].alias("end"), known.alias("known"))
+        return F.array(row(label(BEFORE, left)), row(label(AFTER, right)))
+
+    beside = [F.regexp_extract_all(text, F.lit(IN_PROSE), F.lit(group)) for group in (1, 2)]
+    placed = F.zip_with(*beside, lambda left, right: F.struct(left.alias("left"), right.alias("right")))
+    found = F.flatten(F.zip_with(_matches(text, IN_PROSE), placed, lambda m, p: both(m, p["left"], p["right"])))
+    none = F.array().cast("array<struct<label:string,value:string,start:int,end:int,known:boolean>>")
+    return F.when(text.rlike("[0-9@]"), F.filter(found, lambda x: x["label"].isNotNull())).otherwise(none)
+
+
+def contexts(labelled: DataFrame, texts: DataFrame) -> DataFrame:
+    """(label, others) of the words beside at least ``LEAST_SEEDS`` different seeds: how often they stand beside anything else."""
+    seeds = F.count_distinct(F.when(F.col("known"), F.col("value")))
+    found = labelled.where(F.col("label").rlike(f"^[{BEFORE}{AFTER}] ")).groupBy("label").agg(seeds.alias("seeds"), F.count(F.lit(1)).alias("n"))
+    word = lambda i: F.split("label", " ")[i]
+    found = stored(found.where(F.col("seeds") >= LEAST_SEEDS).select("label", "n", F.xxhash64(word(1), word(2)).alias("pair")), "prose-contexts")
+    pairs = bind(words(F.lower("text")), lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1))))
+    wanted = found.select("pair").distinct()
+    if found.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    counts = texts.select(F.explode(pairs).alias("pair")).join(wanted, "pair").groupBy("pair").agg(F.count(F.lit(1)).alias("all"))
+    return found.join(counts, "pair").select("label", F.greatest(F.col("all") - F.col("n"), F.lit(0)).alias("others"))
+
+
+def trusted_labels(labelled: DataFrame, beside: DataFrame | None = None) -> DataFrame:
+    """Labels that mostly go with personal data, from (label, value, known) rows.
+
+    ``beside`` tells how often words of prose stand beside something else (label, others); those that it lacks are left out.
+    """
     edges = labelled.groupBy("label", "value").agg(F.max("known").alias("known"))
+    if beside is None:
+        edges = edges.withColumn("others", F.lit(0))
+    else:
+        prose = F.col("label").rlike(f"^[{BEFORE}{AFTER}] ")
+        edges = edges.join(beside, "label", "left").where(~prose | F.col("others").isNotNull()).withColumn("others", F.coalesce("others", F.lit(0)))
     edges = stored(edges, "label-graph")
     scored = edges.withColumn("score", F.col("known").cast("double"))
     for _ in range(ROUNDS):
-        labels = scored.groupBy("label").agg(F.avg("score").alias("mean"), F.sum(F.col("known").cast("int")).alias("seeds"))
+        mean = F.sum("score") / (F.count(F.lit(1)) + F.max("others"))
+        # Written, so that adaptive execution can split the edges of a very common label.
+        labels = stored(scored.groupBy("label").agg(mean.alias("mean"), F.sum(F.col("known").cast("int")).alias("seeds")), "label-scores")
         rated = edges.join(labels.select("label", "mean"), "label")
         best = rated.groupBy("value").agg(F.max(F.struct("mean", "label")).alias("best"))
         runner_up = F.max(F.when(F.col("label") != F.col("best.label"), F.col("mean"))).alias("second")
@@ -140,11 +195,12 @@ def trusted_labels(labelled: DataFrame) -> DataFrame:
 def personal_data(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, ``rules`` and ``found``, arrays of spans (kind, start, end)."""
     text = F.coalesce(docs["text"], F.lit(""))
-    both = bind(rule_spans(text), lambda s: F.struct(s.alias("rules"), _labelled(text, s).alias("labelled")))
+    both = bind(rule_spans(text), lambda s: F.struct(s.alias("rules"), F.concat(_labelled(text, s), _in_prose(text, s)).alias("labelled")))
     rows = docs.select(docs["doc_id"].alias("doc_id"), F.monotonically_increasing_id().alias("row"), both.alias("b"))
     rows = stored(rows.select("row", "doc_id", "b.*"), "personal-data")
     labelled = rows.select("row", F.explode("labelled").alias("x")).select("row", "x.*")
-    unseen = labelled.where(~F.col("known") & F.col("value").rlike("[0-9@]")).join(trusted_labels(labelled), "label")
+    trusted = stored(trusted_labels(labelled, contexts(labelled, docs.select(text.alias("text")))), "trusted-labels")
+    unseen = labelled.where(~F.col("known") & F.col("value").rlike("[0-9@]")).join(trusted, "label")
     span = F.struct(F.lit(FOUND).alias("kind"), "start", "end")
     found = unseen.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("found"))  # the values of one text
     return rows.join(found, "row", "left").select("doc_id", "rules", F.coalesce("found", F.array().cast(_SPANS)).alias("found"))
