@@ -6,7 +6,7 @@ edges form one star per component. Both steps are a minimum per node, which
 Spark combines before the shuffle, and a join back to the edges. The minima are
 written first: adaptive execution splits the partition of a node with very many
 neighbours only if both sides of the join are plain tables. No list of neighbours is ever built, and
-only the number of changed edges comes to the driver.
+only a fingerprint of the edges comes to the driver.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ def _star(edges: DataFrame, both_ways: bool, name: str) -> DataFrame:
     else:
         near = edges
     least = near.groupBy("a").agg(F.min("b").alias("low"))
-    least = stored(least.select("a", F.least("a", "low").alias("low")), f"{name}-least")
+    least = least.select("a", F.least("a", "low").alias("low"))
+    if both_ways:  # the greater side of an edge never has many smaller ones
+        least = stored(least, f"{name}-least")
     hung = near.join(least, "a").where(F.col("b") > F.col("a") if both_ways else F.lit(True))
     links = hung.select(F.col("b").alias("a"), F.col("low").alias("b"))
     if not both_ways:
@@ -39,10 +41,17 @@ def components(edges: DataFrame, name: str) -> DataFrame:
     """
     ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = stored(ordered.where(F.col("a") > F.col("b")).distinct(), name)
+    before = _fingerprint(edges)
     while True:
-        after = stored(_star(_star(edges, True, name), False, name), name)
+        edges = stored(_star(_star(edges, True, name), False, name), name)
+        after = _fingerprint(edges)
         # A star forest has one edge per node and no node that is both a child and a root.
-        changed = after.exceptAll(edges).limit(1).count() or edges.exceptAll(after).limit(1).count()
-        edges = after
-        if not changed:
+        if after == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before = after
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges, whatever their order."""
+    mark = lambda seed: F.bit_xor(F.xxhash64(F.lit(seed), "a", "b"))
+    return tuple(edges.agg(F.count("*"), mark(0), mark(1)).first())

@@ -54,7 +54,6 @@ IN_PROSE = (
     rf"(?<!\S)((?:\S{{1,40}}+\s++){{2}})?+[\"'(]?(?:{_GROUPS}|(?=\S{{0,63}}[0-9@]){VALUE})"
     r"(?=[.,;:!?)\"']*+(\s++\S{1,40}+\s++\S{1,40}+(?!\S))?+(?!\S))"
 )
-BROADCAST_ROWS = 1_000_000
 
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -159,10 +158,7 @@ def contexts(labelled: DataFrame, texts: DataFrame) -> DataFrame:
     word = lambda i: F.split("label", " ")[i]
     found = stored(found.where(F.col("seeds") >= LEAST_SEEDS).select("label", "n", F.xxhash64(word(1), word(2)).alias("pair")), "prose-contexts")
     pairs = bind(words(F.lower("text")), lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1))))
-    wanted = found.select("pair").distinct()
-    if found.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    counts = texts.select(F.explode(pairs).alias("pair")).join(wanted, "pair").groupBy("pair").agg(F.count(F.lit(1)).alias("all"))
+    counts = texts.select(F.explode(pairs).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("all"))
     return found.join(counts, "pair").select("label", F.greatest(F.col("all") - F.col("n"), F.lit(0)).alias("others"))
 
 
