@@ -17,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleflow.config import BAR_COLUMNS, DEFAULTS, DOC_COLUMNS, run_folder, use_utc
+from candleflow.functions.times import iso_text
 from candleflow.operators import bands
 from candleflow.operators import bars as B
 from candleflow.operators import candles as C
 from candleflow.operators import decode as D
 from candleflow.operators import feed as FD
 from candleflow.operators import log as LG
+from candleflow.operators import merging as M
 from candleflow.operators import serving as S
+from candleflow.operators import spikes as SP
 from candleflow.operators import store as ST
 from candleflow.operators.forecast import train_and_score
 from candleflow.operators.redelivery import redelivered_files as find_redelivered
@@ -32,6 +35,7 @@ from candleflow.plans.delivery import Sinks, bar_points, deliver, export_points
 from candleflow.plans.ingest import ingest_feed
 from candleflow.sources import tables as T
 from candleflow.sources import topic_log
+from candleflow.sources.bar_history import BarHistory
 from candleflow.sources.document_store import DocumentStore
 from candleflow.streaming import jobs as SJ
 from candleflow.streaming.bars import RunReport
@@ -158,6 +162,24 @@ def late_bar_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return saved
 
 
+def repair_price_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars corrected for implausible prices, also upserted into a store seeded from bar_docs.
+
+    The ticks at fault are written to a quarantine table, with the median that they were held against.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "repair_price_spikes")
+    ticks = T.written(_ticks(spark, folder), "spike-ticks")
+    marked = SP.with_spikes(ticks, T.written(SP.daily_medians(ticks), "price-medians"))
+    marked.where("spike").drop("spike").write.parquet(f"{root}/quarantine")
+    SP.repaired_bars(marked).write.parquet(f"{root}/corrections")
+    saved = spark.read.parquet(f"{root}/corrections")
+    store = DocumentStore(spark, f"{root}/store")
+    store.seed(T.bar_docs(spark, folder))
+    store.upsert(J.as_writes(saved, run_id=0))
+    return saved
+
+
 def reconcile_store_with_log(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return J.reconcile(T.message_log(spark, folder), T.bar_docs(spark, folder))
@@ -409,6 +431,27 @@ def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().select(F.to_date(F.substring("window_start", 1, 10)).alias("day"), *DOC_COLUMNS)
 
 
+def unify_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    """One series per instrument, written as a new version of a store seeded from bar_docs."""
+    use_utc(spark)
+    store = DocumentStore(spark, f"{run_folder(spark, 'unify_symbols')}/store")
+    store.seed(T.bar_docs(spark, folder))
+    bars = T.written(ST.store_bars(store.read()), "bars-by-spelling")
+    unified = T.written(M.unified_bars(bars, T.written(M.respelled_symbols(bars), "respelled-symbols")), "unified-bars")
+    store.replace(unified.withColumns({c: iso_text(c) for c in ("window_start", "window_end")}).select(*DOC_COLUMNS))
+    return unified.drop("doc_id", "window_end")
+
+
+def downsample_old_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Shrink the older days of a bar history to hourly and daily bars; the bars they replace go once these are complete."""
+    use_utc(spark)
+    history = BarHistory(spark, f"{run_folder(spark, 'downsample_old_bars')}/history")
+    history.replace(M.as_history(ST.store_bars(T.bar_docs(spark, folder))))
+    history.replace(M.downsample(history.read()))
+    history.remove_superseded()
+    return history.read()
+
+
 def timeseries_sink(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, "timeseries_sink")

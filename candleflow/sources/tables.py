@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candleflow.config import DEFAULTS
+from candleflow.config import DEFAULTS, run_folder
 from candleflow.sources import fs
 
 MESSAGE_LOG = "tick_messages"
@@ -65,6 +65,17 @@ def bar_writes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, BAR_WRITES)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared checkpoint folder and read back.
+
+    For tables that are read more than once, and for aggregates before a join:
+    Spark splits a very common key only where both sides are plain tables.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files: int | None = None, max_bytes: int = DEFAULTS.stream_batch_bytes
 ) -> DataFrame:
