@@ -15,7 +15,7 @@ PURE_JOBS = [
     "volume_by_symbol", "price_range", "gap_fill_null", "dashboard_avg_price", "dashboard_volume",
     "dashboard_price_range", "latest_bars", "top_symbols_by_volume", "bar_gaps", "bar_emit_latency",
     "store_duplicate_keys", "bar_documents", "bar_line_protocol", "replayed_batches", "bar_write_latency",
-    "hourly_candles", "day_ticker", "price_bands", "redelivered_files",
+    "hourly_candles", "day_ticker", "price_bands", "redelivered_files", "downsample_old_bars", "repair_price_spikes",
 ]
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
